@@ -43,7 +43,9 @@ def interval_peaks(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     s = F.greatest(_ceil_second(start), g_start)
     e = F.least(_ceil_second(end), g_end)
     b = F.lit(bucket_seconds)
-    clipped = (intervals.select(*keys, s.alias("_s"), e.alias("_e"),
+    # least/greatest skip nulls, so open intervals are removed before clipping.
+    bounded = intervals.filter(F.col(start).isNotNull() & F.col(end).isNotNull())
+    clipped = (bounded.select(*keys, s.alias("_s"), e.alias("_e"),
                                 F.col(weight).cast("bigint").alias("_w"))
                         .filter(F.col("_e") > F.col("_s")))
     buckets = F.sequence(F.floor(F.col("_s") / b) * b, F.floor((F.col("_e") - 1) / b) * b, b)
