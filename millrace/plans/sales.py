@@ -3,12 +3,10 @@ warehouse rollup, projections, exports and loads."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import checkpoint_root, job_dir, prepare
+from millrace.session import dataset_database, job_dir, prepare
 from millrace.sinks.files import csv_export
 from millrace.sinks.tables import cleanup, create_report_table, ctas, insert_new_keys, project_ctas
 from millrace.tables import SCHEMAS, read_table, table_path
@@ -131,18 +129,8 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_database(spark: SparkSession, root: str, work: str | None = None) -> str:
-    """The database holding the report tables of one data set.
-
-    Named after the data set folder, so re-runs over the same data share their
-    tables (and stay idempotent) while other data sets never mix in.
-    """
-    name = "millrace_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    base = work or checkpoint_root(spark)
-    if not base:
-        raise ValueError("no work folder: pass one, or set spark.checkpoint.dir")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} "
-              f"LOCATION '{base.rstrip('/')}/millrace/databases/{name}'")
-    return name
+    """The database holding the report tables of the data set under ``root``."""
+    return dataset_database(spark, root, "reports", work)
 
 
 # ---------------------------------------------------------------- runners

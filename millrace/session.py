@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,3 +66,20 @@ def job_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
         raise ValueError(
             "no work folder: pass one, or set spark.checkpoint.dir to a shared folder")
     return f"{root.rstrip('/')}/millrace/{job}/{uuid.uuid4().hex}"
+
+
+def dataset_database(spark: SparkSession, root: str, purpose: str,
+                     base: str | None = None) -> str:
+    """A catalog database for the tables one job family keeps for one data set.
+
+    The name is derived from the data set folder, so re-runs over the same data
+    share their tables (and stay idempotent) while other data sets never mix in.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    name = f"millrace_{purpose}_{tag}"
+    where = base or checkpoint_root(spark)
+    if not where:
+        raise ValueError("no work folder: pass one, or set spark.checkpoint.dir")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} "
+              f"LOCATION '{where.rstrip('/')}/millrace/databases/{name}'")
+    return name
