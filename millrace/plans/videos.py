@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.columns import crawl_day, parse_crawl_time
 from millrace.operators.latest import earliest_per_key, latest_per_key, top_k_per_key
 from millrace.operators.shares import with_scalar
-from millrace.session import prepare
-from millrace.tables import read_table
+from millrace.session import job_dir, prepare
+from millrace.sinks.files import json_emit
+from millrace.sinks.merge import merge_by_key, read_merged
+from millrace.tables import read_table, schema_of
 
 VIDEO_COLUMNS = ("mid", "owner", "title", "bv", "created_date", "crawl_date", "duration",
                  "views", "favorites", "likes", "dislike", "coins", "cid", "danmu_count",
@@ -283,3 +286,61 @@ def run_hot_key_skew_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def run_distinct_videos_daily(spark: SparkSession, root: str) -> DataFrame:
     return distinct_videos_daily(_videos(spark, root))
+
+
+def video_record_lines(spark: SparkSession, path: str, key: str = "bv") -> DataFrame:
+    """Read emitted JSON lines back as (key, json)."""
+    lines = spark.read.text(path)
+    return lines.select(F.get_json_object("value", f"$.{key}").alias("key"),
+                        F.col("value").alias("json"))
+
+
+def run_video_record_emit(spark: SparkSession, root: str, partitions: int | None = None,
+                          work: str | None = None) -> DataFrame:
+    """Re-emit every crawl record as a JSON line keyed by video id; lines of one
+    video share one file.  Returns the emitted lines read back."""
+    videos = _videos(spark, root)
+    out = job_dir(spark, "video_record_emit", work) + "/lines"
+    json_emit(videos.select(*VIDEO_COLUMNS), out, "bv", partitions)
+    return video_record_lines(spark, out)
+
+
+# Order that keeps one row per (bv, crawl_date) in the merged table.
+MERGE_ORDER = ("views", "likes", "danmu_count")
+MERGE_COLUMNS = ("bv", "crawl_date", "mid", "owner", "title", "created_date", "duration", "views",
+                 "favorites", "likes", "dislike", "coins", "cid", "danmu_count", "year")
+
+
+def merge_video_batch(spark: SparkSession, batch: DataFrame, path: str, staging: str,
+                      buckets: int = 64) -> None:
+    """Upsert crawled rows into the table keyed by (bv, crawl_date)."""
+    merge_by_key(spark, batch.select(*MERGE_COLUMNS), path, ["bv", "crawl_date"],
+                 list(MERGE_ORDER), staging, buckets)
+
+
+def read_video_merge(spark: SparkSession, path: str) -> DataFrame:
+    schema = schema_of("video_crawls")
+    ordered = T.StructType([schema[c] for c in MERGE_COLUMNS])
+    return read_merged(spark, path, ordered).select(*MERGE_COLUMNS)
+
+
+def run_video_stats_dedup_merge(spark: SparkSession, root: str,
+                                work: str | None = None) -> DataFrame:
+    """Load the crawl table into the merged table twice (a reload) and return it:
+    the reload replaces rows instead of duplicating them."""
+    videos = _videos(spark, root)
+    base = job_dir(spark, "video_merge", work)
+    for i in range(2):
+        merge_video_batch(spark, videos, f"{base}/table", f"{base}/staging-{i}")
+    return read_video_merge(spark, f"{base}/table")
+
+
+VIDEO_STATS_DEDUP_MERGE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY bv, crawl_date ORDER BY views DESC NULLS LAST,
+            likes DESC NULLS LAST, danmu_count DESC NULLS LAST, mid DESC NULLS LAST,
+            owner DESC NULLS LAST, title DESC NULLS LAST, created_date DESC NULLS LAST,
+            duration DESC NULLS LAST, favorites DESC NULLS LAST, dislike DESC NULLS LAST,
+            coins DESC NULLS LAST, cid DESC NULLS LAST, year DESC NULLS LAST) AS rn FROM video_crawls)
+SELECT bv, crawl_date, mid, owner, title, created_date, duration, views, favorites, likes, dislike,
+       coins, cid, danmu_count, year FROM r WHERE rn = 1
+"""

@@ -1,0 +1,38 @@
+"""File and SQL readers.  Schemas are declared wherever the data has one."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def json_scan(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """JSON lines under ``path`` with a declared schema; partition folders such as
+    year=/month=/day= become columns."""
+    return spark.read.schema(schema).json(path)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+             header: bool = True, sep: str = ",") -> DataFrame:
+    """Delimited text; without a schema the types are inferred (one extra pass)."""
+    reader = spark.read.option("header", header).option("sep", sep)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(name)
+
+
+def sql_scan(spark: SparkSession, sql: str) -> DataFrame:
+    return spark.sql(sql)
+
+
+def row_filter(df: DataFrame, predicate: Column) -> DataFrame:
+    """Filter with a Column predicate, which Catalyst pushes into the scan (a Python
+    lambda over rows could not be pushed)."""
+    return df.filter(predicate)
