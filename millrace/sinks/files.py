@@ -36,7 +36,8 @@ def csv_export(df: DataFrame, path: str, keys: Sequence[str], files: int = 1) ->
     lands in one task, so each partition folder gets at most ``files`` files,
     while different partition values still spread over all tasks.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files)) if files > 1 else F.lit(0)
+    hashable = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(files)) if files > 1 else F.lit(0)
     (df.withColumn("_salt", salt).repartition(*keys, "_salt").drop("_salt")
        .write.mode("append").option("header", True).partitionBy(*keys).csv(path))
 

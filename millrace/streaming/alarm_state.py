@@ -1,0 +1,69 @@
+"""Per-series state of the three-period alarm rule on a metric stream.
+
+Rows of one series arrive in micro-batches.  Open periods collect sum and count of
+non-null values; a period is final once the event-time watermark passes its end.
+Final periods are taken in order: a period above its threshold extends the run if
+it directly follows the previous existing period and that one was above too,
+otherwise the run restarts; a period not above ends the run.  Each final period
+that ends a run of at least ``periods`` is emitted once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+STATE_SCHEMA = ("pend_idx array<bigint>, pend_sum array<double>, pend_cnt array<bigint>, "
+                "last_idx bigint, last_above boolean, run int")
+OUTPUT_SCHEMA = ("cluster_id string, metric_name string, period_start timestamp, "
+                 "avg_value double, run_length int")
+
+
+def make_alarm_fn(thresholds: dict[str, float], period_seconds: int, periods: int):
+    period_us = period_seconds * 1_000_000
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        cluster, metric = key
+        threshold = thresholds.get(metric)
+        if state.exists:
+            p_idx, p_sum, p_cnt, last_idx, last_above, run = state.get
+            pending = {int(i): [float(s), int(c)] for i, s, c in zip(p_idx, p_sum, p_cnt)}
+        else:
+            pending, last_idx, last_above, run = {}, None, False, 0
+        if not state.hasTimedOut:
+            for pdf in batches:
+                valued = pdf[pdf["value"].notna()]
+                if valued.empty:
+                    continue
+                idx = valued["micros"] // period_us
+                agg = valued.groupby(idx)["value"].agg(["sum", "count"])
+                for i, row in agg.iterrows():
+                    cur = pending.setdefault(int(i), [0.0, 0])
+                    cur[0] += float(row["sum"])
+                    cur[1] += int(row["count"])
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        out = []
+        for i in sorted(pending):
+            if (i + 1) * period_us > watermark_us:
+                break
+            s, c = pending.pop(i)
+            avg = s / c
+            above = threshold is not None and avg > threshold
+            if above:
+                run = run + 1 if (last_idx == i - 1 and last_above) else 1
+                if run >= periods:
+                    out.append((cluster, metric, pd.Timestamp(i * period_us, unit="us"), avg, run))
+            else:
+                run = 0
+            last_idx, last_above = i, above
+        keys = sorted(pending)
+        state.update((keys, [pending[k][0] for k in keys], [pending[k][1] for k in keys],
+                      last_idx, bool(last_above), int(run)))
+        if keys:
+            state.setTimeoutTimestamp(int((keys[0] + 1) * period_us // 1000))
+        if out:
+            yield pd.DataFrame(out, columns=["cluster_id", "metric_name", "period_start",
+                                             "avg_value", "run_length"])
+
+    return fn

@@ -69,6 +69,20 @@ SCHEMAS: dict[str, str] = {
 TABLE_NAMES = tuple(SCHEMAS)
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a data set table in order (no Spark session needed)."""
+    names, depth, start, text = [], 0, 0, SCHEMAS[name]
+    for i, ch in enumerate(text + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(text[start:i].strip().split(" ", 1)[0])
+            start = i + 1
+    return names
+
+
 def schema_of(name: str) -> T.StructType:
     """The declared StructType of a data set table."""
     return T._parse_datatype_string(SCHEMAS[name])
