@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from millrace.operators.shares import with_scalar
 from millrace.session import dataset_database, prepare
 from millrace.sources.catalog import crawl_register, data_dictionary, external_table
-from millrace.tables import SCHEMAS, TABLE_NAMES, read_table, table_path
+from millrace.tables import SCHEMAS, TABLE_NAMES, column_types, read_table, table_path
 
 # Layout key of each profiled table: the column its files are spread by.
 LAYOUT_KEYS = {"video_crawls": "mid", "channel_crawls": "mid",
@@ -91,35 +91,28 @@ def run_dataset_crawl_register(spark: SparkSession, root: str, exclude=("**json*
     return crawl_register(spark, root, db, prefix=prefix, exclude=exclude)
 
 
-TABLE_PROFILE_SQL = """
-WITH p AS (
-  SELECT 'video_crawls' AS table_name, count(*) AS rows,
-         greatest(max(length(mid)), max(length(owner)), max(length(title)), max(length(bv)), max(length(created_date)), max(length(crawl_date))) AS max_varchar,
-         (count(*) * 15 - count(mid) - count(owner) - count(title) - count(bv) - count(created_date) - count(crawl_date) - count(duration) - count(views) - count(favorites) - count(likes) - count(dislike) - count(coins) - count(cid) - count(danmu_count) - count(year)) * 100.0 / (count(*) * 15) AS null_cells_pct,
-         (SELECT max(n) / min(n) FROM (SELECT count(*) AS n FROM video_crawls GROUP BY mid)) AS skew_rows
-  FROM video_crawls
-  UNION ALL
-  SELECT 'channel_crawls', count(*), greatest(max(length(mid)), max(length(crawl_date))),
-         (count(*) * 9 - count(mid) - count(follower) - count(following) - count(video_counts) - count(crawl_date) - count(tag) - count(year) - count(month) - count(day)) * 100.0 / (count(*) * 9),
-         (SELECT max(n) / min(n) FROM (SELECT count(*) AS n FROM channel_crawls GROUP BY mid))
-  FROM channel_crawls
-  UNION ALL
-  SELECT 'wlm_queries', count(*), max(length(final_state)),
-         (count(*) * 15 - count(userid) - count(xid) - count(task) - count(query) - count(service_class) - count(slot_count) - count(service_class_start_time) - count(queue_start_time) - count(queue_end_time) - count(total_queue_time) - count(exec_start_time) - count(exec_end_time) - count(total_exec_time) - count(service_class_end_time) - count(final_state)) * 100.0 / (count(*) * 15),
-         (SELECT max(n) / min(n) FROM (SELECT count(*) AS n FROM wlm_queries GROUP BY service_class))
-  FROM wlm_queries
-  UNION ALL
-  SELECT 'metric_points', count(*), greatest(max(length(cluster_id)), max(length(metric_name)), max(length(unit))),
-         (count(*) * 6 - count(cluster_id) - count(metric_name) - count(ts) - count(value) - count(unit) - count(received_at)) * 100.0 / (count(*) * 6),
-         (SELECT max(n) / min(n) FROM (SELECT count(*) AS n FROM metric_points GROUP BY cluster_id))
-  FROM metric_points
-  UNION ALL
-  SELECT 'query_log', count(*), greatest(max(length(label)), max(length(substring))),
-         (count(*) * 11 - count(userid) - count(query) - count(xid) - count(pid) - count(starttime) - count(endtime) - count(elapsed) - count(aborted) - count(label) - count(substring) - count(source_query)) * 100.0 / (count(*) * 11),
-         (SELECT max(n) / min(n) FROM (SELECT count(*) AS n FROM query_log GROUP BY userid))
-  FROM query_log)
-SELECT table_name, rows::BIGINT AS rows,
-       rows * 100.0 / (sum(rows) OVER () + (SELECT count(*) FROM catalog_sales)) AS pct_of_total,
-       max_varchar::INTEGER AS max_varchar, null_cells_pct, skew_rows::DOUBLE AS skew_rows
-FROM p
-"""
+def _profile_sql() -> str:
+    """Independent SQL of the profile, spelled out per table from the declared columns."""
+    parts = []
+    for name, key in LAYOUT_KEYS.items():
+        cols = column_types(name)
+        strings = [c for c, t in cols if t == "string"]
+        if not strings:
+            longest = "NULL"
+        elif len(strings) == 1:
+            longest = f"max(length({strings[0]}))"
+        else:
+            longest = f"greatest({', '.join(f'max(length({c}))' for c in strings)})"
+        nulls = " + ".join(f"(count(*) - count({c}))" for c, _ in cols)
+        parts.append(
+            f"SELECT '{name}' AS table_name, count(*) AS rows, {longest} AS max_varchar, "
+            f"({nulls}) * 100.0 / (count(*) * {len(cols)}) AS null_cells_pct, "
+            f"(SELECT max(n) / min(n) FROM (SELECT count(*) AS n FROM {name} GROUP BY {key})) "
+            f"AS skew_rows FROM {name}")
+    union = " UNION ALL ".join(parts)
+    return (f"WITH p AS ({union}) "
+            "SELECT table_name, rows::BIGINT AS rows, rows * 100.0 / sum(rows) OVER () AS pct_of_total, "
+            "max_varchar::INTEGER AS max_varchar, null_cells_pct, skew_rows::DOUBLE AS skew_rows FROM p")
+
+
+TABLE_PROFILE_SQL = _profile_sql()

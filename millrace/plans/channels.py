@@ -283,3 +283,39 @@ CHANNEL_STATS_DAILY_CLEAN_SQL = """
 SELECT DISTINCT crawl_date, follower, following, mid, video_counts FROM channel_crawls
 WHERE year = 2026 AND month = 3 AND day = 31
 """
+
+
+CHANNEL_TAG_CELLS_SQL = """
+WITH m AS (SELECT mid, crawl_date, unnest(tag) AS m FROM channel_crawls WHERE len(tag) > 0),
+c AS (SELECT mid, crawl_date, unnest(map_keys(m)) AS q, unnest(map_values(m)) AS v FROM m),
+l AS (SELECT mid, q, arg_max(v, (crawl_date, v)) AS v FROM c GROUP BY mid, q)
+SELECT mid, map_from_entries(list((q, v))) AS tags FROM l GROUP BY mid
+"""
+
+CHANNEL_CRAWL_LANDING_CHECK_SQL = r"""
+WITH r AS (SELECT make_date(year, month, day) AS landing_day, * FROM channel_crawls),
+c AS (SELECT landing_day, mid, crawl_date, follower, following, video_counts, tag, year, month, day,
+             count(*) AS copies FROM r GROUP BY ALL),
+t AS (SELECT landing_day, mid, crawl_date, count(*) AS versions FROM c GROUP BY ALL),
+b AS (SELECT landing_day, count(*) AS rows,
+             count(*) FILTER (WHERE NOT coalesce(regexp_full_match(crawl_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                   AND CAST(try_strptime(crawl_date, '%Y-%m-%d %H:%M:%S') AS DATE) = landing_day, false)) AS late,
+             count(*) FILTER (WHERE NOT coalesce(regexp_full_match(crawl_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                   AND try_strptime(crawl_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)) AS bad_date
+      FROM r GROUP BY landing_day)
+SELECT b.landing_day, b.rows::BIGINT AS rows, b.late::BIGINT AS late,
+       coalesce((SELECT sum(copies - 1) FROM c WHERE c.landing_day = b.landing_day), 0)::BIGINT AS repeated,
+       coalesce((SELECT count(*) FROM t WHERE t.landing_day = b.landing_day AND versions > 1), 0)::BIGINT AS tied,
+       b.bad_date::BIGINT AS bad_date
+FROM b
+"""
+
+CHANNEL_CRAWL_STREAM_DEDUP_SQL = """
+SELECT DISTINCT mid, crawl_date, follower, following, video_counts FROM channel_crawls
+"""
+
+CHANNEL_LATEST_STREAM_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY crawl_date DESC, follower DESC NULLS LAST,
+                  video_counts DESC NULLS LAST, following DESC NULLS LAST) AS rn FROM channel_crawls)
+SELECT mid, crawl_date, follower, following, video_counts FROM r WHERE rn = 1
+"""

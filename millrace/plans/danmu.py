@@ -140,3 +140,25 @@ def run_danmu_distinct_senders(spark: SparkSession, root: str) -> DataFrame:
 
 def run_danmu_top_comments(spark: SparkSession, root: str) -> DataFrame:
     return danmu_top_comments(_docs(spark, root))
+
+
+DANMU_TEXT_PER_VIDEO_SQL = r"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY mid, bv ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+           FROM danmu_xml)
+SELECT mid, bv, fetch_id,
+  replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(xml,
+      '^.*?</source>', '', 's'), '</i>', '', 'g'), '<d\b[^>]*>', '', 'g'), '<d\b[^>]*$', ''),
+      '</d>', chr(10)) AS text,
+  ((length(xml) - length(replace(xml, '</d>', ''))) // 4)::BIGINT AS comment_count
+FROM r WHERE rn = 1
+"""
+
+DANMU_TOP_COMMENTS_SQL = r"""
+WITH e AS (SELECT bv, unnest(regexp_extract_all(xml, '<d p="([^"]*)">(.*?)</d>', 2)) AS raw FROM danmu_xml),
+n AS (SELECT bv, regexp_replace(replace(replace(replace(replace(replace(raw, '&lt;', '<'), '&gt;', '>'),
+             '&quot;', '"'), '&apos;', chr(39)), '&amp;', '&'), '^\s+|\s+$', '', 'g') AS text FROM e),
+g AS (SELECT text, count(*) AS occurrences, count(DISTINCT bv) AS videos FROM n WHERE length(text) > 0 GROUP BY text)
+SELECT row_number() OVER (ORDER BY occurrences DESC, text)::INTEGER AS rank, text,
+       occurrences::BIGINT AS occurrences, videos::BIGINT AS videos
+FROM g ORDER BY rank LIMIT 50
+"""

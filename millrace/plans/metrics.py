@@ -152,3 +152,10 @@ def run_metric_gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_metric_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return metric_arrival_lateness(_points(spark, root))
+
+
+METRIC_STREAM_DEDUP_SQL = """
+SELECT cluster_id, metric_name, ts, arg_min(value, received_at) AS value,
+       arg_min(unit, received_at) AS unit, min(received_at) AS received_at
+FROM metric_points GROUP BY cluster_id, metric_name, ts
+"""

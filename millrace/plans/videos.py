@@ -344,3 +344,15 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY bv, crawl_date ORDER BY vie
 SELECT bv, crawl_date, mid, owner, title, created_date, duration, views, favorites, likes, dislike,
        coins, cid, danmu_count, year FROM r WHERE rn = 1
 """
+
+
+VIDEO_STATS_CLEAN_SQL = """
+SELECT mid, owner, title, bv, created_date, crawl_date, duration, views, favorites, likes, dislike,
+       coins, cid, danmu_count, year FROM video_crawls
+"""
+
+CRAWL_RECORD_LANDING_SQL = """
+SELECT mid, owner, title, bv, created_date, crawl_date, duration, views, favorites, likes, dislike,
+       coins, cid, danmu_count, year, substr(crawl_date, 1, 10) AS dt,
+       TRY_CAST(substr(crawl_date, 12, 2) AS INTEGER) AS hr FROM video_crawls
+"""

@@ -56,12 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def work_root(spark: SparkSession) -> str | None:
+    """Where jobs keep their outputs: the checkpoint folder, else the warehouse."""
+    found = checkpoint_root(spark)
+    if found:
+        return found
+    try:
+        return spark.conf.get("spark.sql.warehouse.dir")
+    except Exception:
+        return None
+
+
 def job_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
-    """A fresh folder for one run of ``job`` under ``base`` or the checkpoint root.
+    """A fresh folder for one run of ``job`` under ``base`` or the work root.
 
     Every run gets its own folder, so a job never touches files it did not make.
     """
-    root = base or checkpoint_root(spark)
+    root = base or work_root(spark)
     if not root:
         raise ValueError(
             "no work folder: pass one, or set spark.checkpoint.dir to a shared folder")
@@ -77,7 +88,7 @@ def dataset_database(spark: SparkSession, root: str, purpose: str,
     """
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
     name = f"millrace_{purpose}_{tag}"
-    where = base or checkpoint_root(spark)
+    where = base or work_root(spark)
     if not where:
         raise ValueError("no work folder: pass one, or set spark.checkpoint.dir")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} "

@@ -69,18 +69,24 @@ SCHEMAS: dict[str, str] = {
 TABLE_NAMES = tuple(SCHEMAS)
 
 
-def column_names(name: str) -> list[str]:
-    """Column names of a data set table in order (no Spark session needed)."""
-    names, depth, start, text = [], 0, 0, SCHEMAS[name]
+def column_types(name: str) -> list[tuple[str, str]]:
+    """(column, type text) of a data set table in order (no Spark session needed)."""
+    out, depth, start, text = [], 0, 0, SCHEMAS[name]
     for i, ch in enumerate(text + ","):
         if ch in "<(":
             depth += 1
         elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
-            names.append(text[start:i].strip().split(" ", 1)[0])
+            col, typ = text[start:i].strip().split(" ", 1)
+            out.append((col, typ))
             start = i + 1
-    return names
+    return out
+
+
+def column_names(name: str) -> list[str]:
+    """Column names of a data set table in order."""
+    return [c for c, _ in column_types(name)]
 
 
 def schema_of(name: str) -> T.StructType:

@@ -21,10 +21,9 @@ def test_data_dictionary_lists_declared_columns(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_table_profile_non_sales_rows(spark, request, folder):
+def test_table_profile(spark, request, folder):
     root = request.getfixturevalue(folder)
-    prof = ca.run_table_profile(spark, root).filter("table_name <> 'catalog_sales'")
-    assert_same(prof, root, ca.TABLE_PROFILE_SQL)
+    assert_same(ca.run_table_profile(spark, root), root, ca.TABLE_PROFILE_SQL)
 
 
 def test_table_profile_exclusion(spark, sf001):

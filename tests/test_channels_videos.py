@@ -35,3 +35,16 @@ def test_daily_clean_is_idempotent(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same(ch.run_channel_stats_daily_clean(spark, root, "2026-04-01"), root,
                 ch.CHANNEL_STATS_DAILY_CLEAN_SQL)
+
+
+MORE = [
+    (ch.run_channel_tag_cells, ch.CHANNEL_TAG_CELLS_SQL),
+    (ch.run_channel_crawl_landing_check, ch.CHANNEL_CRAWL_LANDING_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("run,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_more_against_sql(spark, request, folder, run, sql):
+    root = request.getfixturevalue(folder)
+    assert_same(run(spark, root), root, sql)

@@ -35,3 +35,16 @@ def test_quarter_report_rerun_adds_nothing(spark, request, folder):
     assert_same(again, root, sa.QUARTER_REVENUE_SQL)
     db = sa.report_database(spark, root)
     assert not spark.catalog.tableExists(f"{db}.quarter_revenue_stage")
+
+
+MORE = [
+    (dm.run_danmu_text_per_video, dm.DANMU_TEXT_PER_VIDEO_SQL),
+    (dm.run_danmu_top_comments, dm.DANMU_TOP_COMMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("run,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_more_against_sql(spark, request, folder, run, sql):
+    root = request.getfixturevalue(folder)
+    assert_same(run(spark, root), root, sql)
