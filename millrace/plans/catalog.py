@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.shares import with_scalar
 from millrace.session import dataset_database, prepare
 from millrace.sources.catalog import crawl_register, data_dictionary, external_table
 from millrace.tables import SCHEMAS, TABLE_NAMES, column_types, read_table, table_path
@@ -27,29 +26,31 @@ def register_dataset(spark: SparkSession, root: str, database: str,
 
 
 def _profile_one(name: str, df: DataFrame, key: str | None) -> DataFrame:
+    """One scan: per layout-key value partial counts, then one row for the table."""
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    lengths = [F.max(F.length(c)) for c in strings]
+    grouping = [key] if key else []
+    per_key = df.groupBy(*grouping).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[(F.count(F.lit(1)) - F.count(c)).alias(f"_null{i}") for i, c in enumerate(df.columns)],
+        *[F.max(F.length(c)).alias(f"_len{i}") for i, c in enumerate(strings)])
+    nulls = [F.sum(f"_null{i}") for i in range(len(df.columns))]
+    total_nulls = nulls[0]
+    for n in nulls[1:]:
+        total_nulls = total_nulls + n
+    lengths = [F.max(f"_len{i}") for i in range(len(strings))]
     if not lengths:
         longest = F.lit(None).cast("int")
     elif len(lengths) == 1:
         longest = lengths[0]
     else:
         longest = F.greatest(*lengths)
-    nulls = [F.count(F.lit(1)) - F.count(c) for c in df.columns]
-    total_nulls = nulls[0]
-    for n in nulls[1:]:
-        total_nulls = total_nulls + n
-    base = df.agg(F.count(F.lit(1)).alias("rows"), longest.cast("int").alias("max_varchar"),
-                  total_nulls.alias("null_cells"))
+    skew = (F.max("n") / F.min("n")).cast("double") if key else F.lit(None).cast("double")
+    out = per_key.agg(F.sum("n").cast("bigint").alias("rows"), longest.cast("int").alias("max_varchar"),
+                      total_nulls.alias("null_cells"), skew.alias("skew_rows"))
     cells = F.col("rows") * F.lit(len(df.columns))
-    base = base.select(F.lit(name).alias("table_name"), "rows", "max_varchar",
-                       F.when(cells > 0, F.col("null_cells") / cells * 100.0)
-                        .alias("null_cells_pct"))
-    if key is None:
-        return base.withColumn("skew_rows", F.lit(None).cast("double"))
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    skew = per_key.agg((F.max("n") / F.min("n")).cast("double").alias("skew_rows"))
-    return with_scalar(base, skew)
+    return out.select(F.lit(name).alias("table_name"), "rows", "max_varchar",
+                      F.when(cells > 0, F.col("null_cells") / cells * 100.0).alias("null_cells_pct"),
+                      "skew_rows")
 
 
 def table_profile(tables: Mapping[str, DataFrame], layout_keys: Mapping[str, str],

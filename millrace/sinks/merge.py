@@ -44,7 +44,10 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
         rows = old.select(*cols, BUCKET).unionByName(new)
     else:
         rows = new
-    best = latest_per_key(rows, keys + [BUCKET], list(order), [c for c in cols if c not in keys])
+    # Hash-partitioning on the bucket satisfies the grouping on (bucket, keys), so
+    # this one exchange serves the merge and leaves one writer task per bucket.
+    rows = rows.repartition(buckets, BUCKET)
+    best = latest_per_key(rows, [BUCKET] + keys, list(order), [c for c in cols if c not in keys])
     # Write to staging first: a job may not overwrite the files it is reading.
     best.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (spark.read.schema(new.schema).parquet(staging)
