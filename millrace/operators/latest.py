@@ -32,7 +32,7 @@ def _orderable(dtype: T.DataType) -> bool:
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-          columns: Sequence[str] | None, fn) -> DataFrame:
+          columns: Sequence[str] | None, fn, extra: Sequence[Column] = ()) -> DataFrame:
     keys = list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
     # Rows tied on ``order`` are told apart by the picked columns themselves, in
@@ -41,19 +41,22 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     tie = [F.col(c) for c in columns if _orderable(types[c])]
     ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order) + tie)])
     picked = fn(F.struct(*[F.col(c) for c in columns]), ordering).alias("_row")
-    out = df.groupBy(*keys).agg(picked)
-    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+    out = df.groupBy(*keys).agg(picked, *extra)
+    extra_names = out.columns[len(keys) + 1:]
+    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns], *extra_names)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-                   columns: Sequence[str] | None = None) -> DataFrame:
+                   columns: Sequence[str] | None = None,
+                   extra: Sequence[Column] = ()) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is greatest (nulls lowest).
 
     ``order`` lists the ordering columns, most significant first; negate a numeric
     column to prefer its smallest value.  Rows tied on the whole tuple are told
     apart by the greatest values of ``columns`` in their listed order.
+    ``extra`` aggregates (aliased) are computed in the same aggregation.
     """
-    return _pick(df, keys, order, columns, F.max_by)
+    return _pick(df, keys, order, columns, F.max_by, extra)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Join a global aggregate (exactly one row: no grouping keys) onto every row.
+    """Add every column of a global aggregate (one row, no grouping keys) to ``df``.
 
-    The one-row side is broadcast; its size is fixed at one row whatever the data
-    size, so the broadcast is bounded.
+    Each column becomes a scalar subquery: Spark computes it once and uses the
+    value as a constant, so there is no join, and nothing grows with the data.
     """
-    key = "_scalar_key"
-    return (df.withColumn(key, F.lit(0))
-              .join(F.broadcast(scalar.withColumn(key, F.lit(0))), key)
-              .drop(key))
+    for name in scalar.columns:
+        df = df.withColumn(name, scalar.select(name).scalar())
+    return df

@@ -24,10 +24,9 @@ LATEST_VIDEO_ORDER = ("crawl_date", "views", "likes", "danmu_count")
 def latest_video_rows(videos: DataFrame) -> DataFrame:
     """Latest crawl row per video (all columns but year) plus crawl_count."""
     cols = [c for c in VIDEO_COLUMNS if c not in ("bv", "year")]
-    latest = latest_per_key(videos, ["bv"], list(LATEST_VIDEO_ORDER), cols)
-    counts = videos.groupBy("bv").agg(F.count(F.lit(1)).alias("crawl_count"))
-    # Both sides are keyed by bv and shuffled the same way: one exchange each.
-    return latest.join(counts, "bv").select(
+    latest = latest_per_key(videos, ["bv"], list(LATEST_VIDEO_ORDER), cols,
+                            extra=[F.count(F.lit(1)).alias("crawl_count")])
+    return latest.select(
         "bv", "mid", "owner", "title", "created_date", "crawl_date", "duration", "views",
         "favorites", "likes", "dislike", "coins", "cid", "danmu_count", "crawl_count")
 
