@@ -86,3 +86,13 @@ def split_by_day(df: DataFrame, start: str, end: str, day: str = "day",
     return (exploded.withColumn(seconds, overlap / F.lit(float(MICROS)))
                     .filter(F.col(seconds) > 0)
                     .drop("_s", "_e"))
+
+
+def second_series(spark, end, seconds: int = 604_800) -> DataFrame:
+    """The whole-second instants end-1s ... end-seconds as a column ``dt``.
+
+    Generated by ``spark.range`` in parallel; no row source table is needed, so
+    the series never shrinks with a small table.
+    """
+    end_s = F.floor(epoch_micros(F.lit(end).cast("timestamp")) / F.lit(MICROS)).cast("bigint")
+    return spark.range(1, seconds + 1).select(F.timestamp_seconds(end_s - F.col("id")).alias("dt"))

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import CRAWL_FORMAT, CRAWL_PATTERN, crawl_day
 from millrace.operators.cells import cells_to_map, latest_cells
 from millrace.operators.latest import latest_per_key
+from millrace.operators.tags import tag_pivot
 from millrace.session import job_dir, prepare
 from millrace.tables import read_table
 
 # Order that picks a channel's latest crawl row.
 LATEST_CHANNEL_ORDER = ("crawl_date", "follower", "video_counts")
 DAILY_COLUMNS = ("crawl_date", "follower", "following", "mid", "video_counts")
+# Categories pivoted into the latest snapshot: name in the data, column label.
+SNAPSHOT_CATEGORIES = {"游戏": "game", "生活": "life", "知识": "knowledge", "美食": "food",
+                       "音乐": "music", "纪录片": "documentary"}
 
 
 def latest_channel_rows(crawls: DataFrame, columns=None) -> DataFrame:
@@ -218,8 +222,30 @@ def read_daily_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
 
 
+def channel_latest_snapshot(crawls: DataFrame) -> DataFrame:
+    """Latest crawl per channel with one column per main category (its count).
+
+    Ties on (crawl_date, follower, video_counts) go to the greater following,
+    then the greater tag list text, so the pick is deterministic.
+    """
+    order = [*LATEST_CHANNEL_ORDER, "following", F.to_json("tag")]
+    latest = latest_per_key(crawls, ["mid"], order, ["follower", "video_counts", "crawl_date", "tag"])
+    return tag_pivot(latest, "tag", SNAPSHOT_CATEGORIES).drop("tag")
+
+
 # ---------------------------------------------------------------- runners
 
+
+def run_channel_latest_snapshot(spark: SparkSession, root: str,
+                                work: str | None = None) -> DataFrame:
+    """Write the latest channel snapshot as a new Parquet dataset and return it."""
+    prepare(spark)
+    snap = channel_latest_snapshot(read_table(spark, root, "channel_crawls"))
+    out = job_dir(spark, "channel_latest_snapshot", work) + "/snapshot"
+    snap.write.mode("overwrite").parquet(out)
+    return spark.read.schema(snap.schema).parquet(out)
+
+
 def run_category_channel_counts(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return category_channel_counts(read_table(spark, root, "channel_crawls"))
@@ -319,3 +345,17 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY crawl_date DES
                   video_counts DESC NULLS LAST, following DESC NULLS LAST) AS rn FROM channel_crawls)
 SELECT mid, crawl_date, follower, following, video_counts FROM r WHERE rn = 1
 """
+
+
+CHANNEL_LATEST_SNAPSHOT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY crawl_date DESC, follower DESC NULLS LAST,
+                  video_counts DESC NULLS LAST, following DESC NULLS LAST) AS rn FROM channel_crawls)
+SELECT mid, follower, video_counts, crawl_date,
+       list_max(list_transform(tag, lambda m: m['游戏'])) AS "tag:game",
+       list_max(list_transform(tag, lambda m: m['生活'])) AS "tag:life",
+       list_max(list_transform(tag, lambda m: m['知识'])) AS "tag:knowledge",
+       list_max(list_transform(tag, lambda m: m['美食'])) AS "tag:food",
+       list_max(list_transform(tag, lambda m: m['音乐'])) AS "tag:music",
+       list_max(list_transform(tag, lambda m: m['纪录片'])) AS "tag:documentary"
+FROM r WHERE rn = 1
+"""
