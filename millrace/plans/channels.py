@@ -12,6 +12,7 @@ from millrace.operators.cells import cells_to_map, latest_cells
 from millrace.operators.latest import latest_per_key
 from millrace.operators.tags import tag_pivot
 from millrace.session import job_dir, prepare
+from millrace.sinks.files import write_snapshot
 from millrace.tables import read_table
 
 # Order that picks a channel's latest crawl row.
@@ -242,7 +243,7 @@ def run_channel_latest_snapshot(spark: SparkSession, root: str,
     prepare(spark)
     snap = channel_latest_snapshot(read_table(spark, root, "channel_crawls"))
     out = job_dir(spark, "channel_latest_snapshot", work) + "/snapshot"
-    snap.write.mode("overwrite").parquet(out)
+    write_snapshot(snap, out)
     return spark.read.schema(snap.schema).parquet(out)
 
 

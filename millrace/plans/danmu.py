@@ -45,20 +45,19 @@ def danmu_text_per_video(docs: DataFrame) -> DataFrame:
                          comment_count("xml").alias("comment_count"))
 
 
-def _elements(docs: DataFrame) -> DataFrame:
-    """One row per complete comment element: p attribute and text."""
-    pairs = F.arrays_zip(comment_fields("xml").alias("p"), comment_texts("xml").alias("t"))
-    return docs.select("*", F.explode_outer(pairs).alias("e"))
-
-
 def danmu_density_per_minute(docs: DataFrame) -> DataFrame:
-    """Per video (latest fetch), comments per minute of playback."""
-    latest = latest_fetch(docs, ["bv"])
-    elems = _elements(latest).filter(F.col("e").isNotNull())
-    second = F.split(F.col("e.p"), ",").getItem(0).try_cast("double")
-    return (elems.select("bv", F.floor(second / 60).cast("int").alias("minute"))
-                 .filter(F.col("minute").isNotNull())
-                 .groupBy("bv", "minute").agg(F.count(F.lit(1)).alias("comments")))
+    """Per video (latest fetch), comments per minute of playback.
+
+    Each document is reduced inside its task to (minute, count) pairs, so only
+    these small summaries are shuffled to pick the latest fetch, never the markup.
+    """
+    minutes = F.transform(comment_fields("xml"), lambda p: F.floor(
+        F.split(p, ",").getItem(0).try_cast("double") / 60).cast("int"))
+    valid = F.filter(minutes, lambda m: m.isNotNull())
+    per_doc = docs.select("bv", "fetched_at", "fetch_id", F.sort_array(valid).alias("minutes"))
+    latest = latest_per_key(per_doc, ["bv"], ["fetched_at", "fetch_id"], ["minutes"])
+    return (latest.select("bv", F.explode("minutes").alias("minute"))
+                  .groupBy("bv", "minute").agg(F.count(F.lit(1)).alias("comments")))
 
 
 DANMU_DENSITY_PER_MINUTE_SQL = r"""
@@ -69,18 +68,36 @@ FROM e GROUP BY bv, minute
 """
 
 
+def _top_run(sorted_values) -> F.Column:
+    """Length of the longest run of equal values in a sorted array (0 when empty)."""
+    init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).alias("run"),
+                    F.lit(0).alias("best"))
+
+    def step(acc, x):
+        run = F.when(acc["prev"].eqNullSafe(x), acc["run"] + 1).otherwise(F.lit(1))
+        return F.struct(x.alias("prev"), run.alias("run"),
+                        F.greatest(acc["best"], run).alias("best"))
+
+    return F.aggregate(sorted_values, init, step, lambda acc: acc["best"])
+
+
 def danmu_distinct_senders(docs: DataFrame) -> DataFrame:
-    """Per video (latest fetch): comments, distinct senders, top sender's comments."""
-    latest = latest_fetch(docs, ["bv"])
-    elems = _elements(latest).select(
-        "bv", "mid", F.split(F.col("e.p"), ",").getItem(6).alias("sender"),
-        F.col("e").isNotNull().alias("present"))
-    per_sender = (elems.groupBy("bv", "mid", "sender")
-                       .agg(F.count_if("present").alias("n")))
-    return per_sender.groupBy("bv", "mid").agg(
-        F.sum("n").cast("bigint").alias("comments"),
-        F.count_if(F.col("n") > 0).alias("senders"),
-        F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("top_sender_comments"))
+    """Per video (latest fetch): comments, distinct senders, top sender's comments.
+
+    The counts are computed inside each document's row (sort, then one pass), so
+    the latest-fetch pick shuffles three numbers per document, not the markup.
+    """
+    senders = F.sort_array(F.transform(comment_fields("xml"),
+                                       lambda p: F.split(p, ",").getItem(6)))
+    per_doc = docs.select(
+        "bv", "mid", "fetched_at", "fetch_id",
+        F.size(senders).cast("bigint").alias("comments"),
+        F.size(F.array_distinct(F.filter(senders, lambda x: x.isNotNull()))).cast("bigint")
+         .alias("senders"),
+        _top_run(F.filter(senders, lambda x: x.isNotNull())).cast("bigint").alias("top_sender_comments"))
+    latest = latest_per_key(per_doc, ["bv"], ["fetched_at", "fetch_id"],
+                            ["mid", "comments", "senders", "top_sender_comments"])
+    return latest.select("bv", "mid", "comments", "senders", "top_sender_comments")
 
 
 DANMU_DISTINCT_SENDERS_SQL = r"""

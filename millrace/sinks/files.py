@@ -38,7 +38,7 @@ def csv_export(df: DataFrame, path: str, keys: Sequence[str], files: int = 1) ->
     """
     hashable = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
     salt = F.pmod(F.xxhash64(*hashable), F.lit(files)) if files > 1 else F.lit(0)
-    (df.withColumn("_salt", salt).repartition(*keys, "_salt").drop("_salt")
+    (df.withColumn("_salt", salt).repartition(_writers(df), *keys, "_salt").drop("_salt")
        .write.mode("append").option("header", True).partitionBy(*keys).csv(path))
 
 
@@ -49,7 +49,16 @@ def json_emit(df: DataFrame, path: str, key: str, partitions: int | None = None)
     lines.repartition(*parts, "_key").select("value").write.mode("append").text(path)
 
 
+def _writers(df: DataFrame) -> int:
+    """Writer tasks for a write that makes one file per partition folder.
+
+    An explicit count keeps AQE from merging the exchange into a few tasks: the
+    cost of such writes is in the files, not in the bytes.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def text_per_key(df: DataFrame, path: str, keys: Sequence[str], value: str) -> None:
     """One text object per key combination, in folders key1=.../key2=.../."""
-    (df.select(*keys, value).repartition(*keys)
+    (df.select(*keys, value).repartition(_writers(df), *keys)
        .write.mode("overwrite").partitionBy(*keys).text(path))
