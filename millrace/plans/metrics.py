@@ -3,11 +3,12 @@ gaps in series, and arrival lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import epoch_micros
 from millrace.operators.periods import consecutive_runs
+from millrace.operators.series import with_previous_time
 from millrace.session import prepare
 from millrace.tables import read_table
 
@@ -93,12 +94,15 @@ FROM d GROUP BY 1, 2, 3
 
 
 def metric_gap_report(points: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
-    """Gaps longer than ``max_gap_seconds`` between consecutive samples of a series."""
+    """Gaps longer than ``max_gap_seconds`` between consecutive samples of a series.
+
+    Consecutive pairs come from day buckets with a carried previous time, so one
+    very long series still spreads over many tasks.
+    """
     ts = points.select(*SERIES, "ts").distinct()
-    w = Window.partitionBy(*SERIES).orderBy("ts")
-    nxt = ts.select(*SERIES, F.col("ts").alias("gap_start"), F.lead("ts").over(w).alias("gap_end"))
+    pairs = with_previous_time(ts, SERIES, "ts", "gap_start").withColumnRenamed("ts", "gap_end")
     gap = (epoch_micros("gap_end") - epoch_micros("gap_start")) / F.lit(1_000_000.0)
-    return (nxt.withColumn("gap_sec", gap).filter(F.col("gap_sec") > max_gap_seconds)
+    return (pairs.withColumn("gap_sec", gap).filter(F.col("gap_sec") > max_gap_seconds)
                .select(*SERIES, F.col("gap_start").cast("timestamp"),
                        F.col("gap_end").cast("timestamp"), "gap_sec"))
 

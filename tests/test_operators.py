@@ -113,3 +113,15 @@ def test_exec_time_quantiles_rank_error(spark, sf001):
         v = vals[(r.day, r.service_class)]
         assert r.n == len(v)
         assert all(_rank_ok(v, x, p) for x, p in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)))
+
+
+def test_previous_time_across_empty_days(spark):
+    from millrace.operators.series import with_previous_time
+    base = dt.datetime(2026, 3, 1, 23, 59)
+    rows = [("a", base), ("a", base + dt.timedelta(minutes=2)), ("a", base + dt.timedelta(days=3)),
+            ("b", base + dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    got = sorted((r.k, r.ts, r.prev_ts) for r in with_previous_time(df, ["k"], "ts").collect())
+    assert got == [("a", base, None), ("a", base + dt.timedelta(minutes=2), base),
+                   ("a", base + dt.timedelta(days=3), base + dt.timedelta(minutes=2)),
+                   ("b", base + dt.timedelta(days=1), None)]
