@@ -159,7 +159,8 @@ def run_metric_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 
 METRIC_STREAM_DEDUP_SQL = """
-SELECT cluster_id, metric_name, ts, arg_min(value, received_at) AS value,
-       arg_min(unit, received_at) AS unit, min(received_at) AS received_at
-FROM metric_points GROUP BY cluster_id, metric_name, ts
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY cluster_id, metric_name, ts
+                                        ORDER BY received_at, value IS NULL, value, unit) AS rn
+           FROM metric_points)
+SELECT cluster_id, metric_name, ts, value, unit, received_at FROM r WHERE rn = 1
 """

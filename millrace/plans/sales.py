@@ -215,3 +215,13 @@ CATALOG_SALES_PROJECTION_SQL = """
 SELECT cs_order_number, cs_item_sk, cs_sold_date_sk, cs_warehouse_sk, cs_quantity,
        cs_sales_price, cs_net_paid, cs_net_profit_double FROM catalog_sales
 """
+
+
+def run_quarterly_pipeline(spark: SparkSession, root: str, after: str = "2000Q1",
+                           work: str | None = None) -> dict[str, DataFrame]:
+    """The quarterly reporting steps in their fixed order: report table created if
+    absent, store return statistics rebuilt, new quarters loaded, temporary tables
+    dropped.  Returns both report tables."""
+    returns = run_store_return_stats(spark, root, work)
+    report = run_quarter_revenue_report(spark, root, after, work)
+    return {"store_return_stats": returns, "quarter_revenue_report": report}

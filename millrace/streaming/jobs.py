@@ -129,7 +129,9 @@ def metric_dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     state is bounded by the lateness allowed.
     """
     src = stream_source(spark, landing, schema_of("metric_points")).withWatermark("ts", lateness)
-    first = F.min_by(F.struct("value", "unit", "received_at"), F.col("received_at"))
+    # Ties on arrival time go to a non-null value, then the smaller value and unit.
+    arrival = F.struct("received_at", F.col("value").isNull().alias("no_value"), "value", "unit")
+    first = F.min_by(F.struct("value", "unit", "received_at"), arrival)
     rows = (src.groupBy("cluster_id", "metric_name", "ts").agg(first.alias("r"))
                .select("cluster_id", "metric_name", "ts", "r.value", "r.unit", "r.received_at"))
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", out)

@@ -48,3 +48,11 @@ MORE = [
 def test_more_against_sql(spark, request, folder, run, sql):
     root = request.getfixturevalue(folder)
     assert_same(run(spark, root), root, sql)
+
+
+def test_quarterly_pipeline_order_and_rerun(spark, sf001):
+    first = sa.run_quarterly_pipeline(spark, sf001)
+    n = first["quarter_revenue_report"].count()
+    again = sa.run_quarterly_pipeline(spark, sf001)
+    assert again["quarter_revenue_report"].count() == n
+    assert_same(again["store_return_stats"], sf001, sa.STORE_RETURN_STATS_SQL)
