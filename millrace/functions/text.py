@@ -22,3 +22,45 @@ def sql_fingerprint(sql) -> Column:
     s = F.lower(s)
     s = F.regexp_replace(s, r"\s+", " ")
     return F.trim(s)
+
+
+# A table name as written in a statement: letters, digits, _, $, dots and double quotes.
+_TABLE = r'([a-z0-9_$."]+)'
+# Statement heads that write the table named next.
+_WRITE_HEAD = (r'^(?:insert (?:into|overwrite)(?: table)?'
+               r'|create (?:or replace )?(?:temp(?:orary)? )?table(?: if not exists)?)')
+# Calls whose argument list may hold FROM without naming a table.
+_FROM_CALLS = r'(?:extract|substring|trim|overlay) ?\([^()]*\)'
+
+
+def sql_code(sql) -> Column:
+    """Statement text without comments: block and line comments removed, lower case,
+    runs of white space collapsed to one space, trimmed."""
+    s = F.regexp_replace(_col(sql), r"(?s)/\*.*?\*/", " ")
+    s = F.regexp_replace(s, r"--[^\n]*", " ")
+    s = F.lower(s)
+    s = F.regexp_replace(s, r"\s+", " ")
+    return F.trim(s)
+
+
+def _unquote(name: Column) -> Column:
+    return F.regexp_replace(name, '"', "")
+
+
+def written_table(code) -> Column:
+    """The table an INSERT ... or CREATE TABLE ... statement writes, else null.
+
+    ``code`` is statement text as :func:`sql_code` returns it.
+    """
+    name = _unquote(F.regexp_extract(_col(code), _WRITE_HEAD + " " + _TABLE, 1))
+    return F.when(name != "", name)
+
+
+def read_tables(code) -> Column:
+    """Distinct tables a statement reads: names after FROM and JOIN, and the model
+    table of CREATE TABLE ... LIKE.  ``code`` is text as :func:`sql_code` returns it."""
+    body = F.regexp_replace(_col(code), _FROM_CALLS, " ")
+    named = F.regexp_extract_all(body, F.lit(r"\b(?:from|join) " + _TABLE), 1)
+    like = F.regexp_extract(body, _WRITE_HEAD + " " + _TABLE + " like " + _TABLE, 2)
+    names = F.concat(named, F.when(like != "", F.array(like)).otherwise(F.array()))
+    return F.array_distinct(F.transform(names, _unquote))

@@ -5,17 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import job_dir
+
 
 def lineage_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
-                    max_depth: int | None = None) -> DataFrame:
+                    max_depth: int | None = None, work: str | None = None) -> DataFrame:
     """Every (src, dst) pair connected by a path, with the length of the shortest.
 
     Iterated equi-join of the newest pairs with the edges, keeping only pairs not
     seen before, until none appear (safe on cycles) or ``max_depth`` is reached.
-    Each round is one Spark job; the pair set is checkpointed between rounds so
-    the plan does not grow with the depth.
+    Each round is one Spark job; the pair set is checkpointed between rounds (or
+    written under ``work`` when the session has no checkpoint folder) so the plan
+    does not grow with the depth.
     """
-    base = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
+    spark = edges.sparkSession
+    folder = None if spark.sparkContext.getCheckpointDir() else job_dir(spark, "lineage", work)
+
+    def cut(df: DataFrame, name: str) -> DataFrame:
+        if folder is None:
+            return df.checkpoint()
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    base = cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+                    .filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
+               "edges")
     closure = base.withColumn("depth", F.lit(1))
     frontier = base
     depth = 1
@@ -23,11 +37,11 @@ def lineage_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
         step = (frontier.alias("f").join(base.alias("e"), F.col("f.dst") == F.col("e.src"))
                         .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
                         .distinct())
-        new = step.join(closure.select("src", "dst"), ["src", "dst"], "left_anti")
-        new = new.checkpoint()
+        new = cut(step.join(closure.select("src", "dst"), ["src", "dst"], "left_anti"),
+                  f"new{depth + 1}")
         if new.isEmpty():
             break
         depth += 1
-        closure = closure.unionByName(new.withColumn("depth", F.lit(depth))).checkpoint()
+        closure = cut(closure.unionByName(new.withColumn("depth", F.lit(depth))), f"all{depth}")
         frontier = new
     return closure.select(F.col("src").alias(src), F.col("dst").alias(dst), "depth")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions.text import read_tables, sql_code, written_table
+from millrace.operators.lineage import lineage_closure
 from millrace.session import dataset_database, prepare
 from millrace.sources.catalog import crawl_register, data_dictionary, external_table
 from millrace.tables import SCHEMAS, TABLE_NAMES, column_types, read_table, table_path
@@ -117,3 +119,78 @@ def _profile_sql() -> str:
 
 
 TABLE_PROFILE_SQL = _profile_sql()
+
+
+def statement_lineage_edges(log: DataFrame, text: str = "substring") -> DataFrame:
+    """Direct table-to-table edges written by the statements of a log.
+
+    A statement that writes a table (INSERT ..., CREATE TABLE ...) gives one edge
+    from each table it reads to the table it writes.  One row per edge with the
+    number of statements, distinct users and the first and last start time.
+    Comments are ignored; statements that only read give no edge.
+    """
+    code = sql_code(text)
+    writes = (log.select(written_table(code).alias("dst"), read_tables(code).alias("srcs"),
+                         "userid", "starttime")
+                 .filter(F.col("dst").isNotNull()))
+    return (writes.select(F.explode("srcs").alias("src"), "dst", "userid", "starttime")
+                  .groupBy("src", "dst").agg(
+                      F.count(F.lit(1)).alias("statements"),
+                      F.count_distinct("userid").alias("users"),
+                      F.min("starttime").cast("timestamp").alias("first_seen"),
+                      F.max("starttime").cast("timestamp").alias("last_seen")))
+
+
+def statement_lineage_closure(log: DataFrame, text: str = "substring",
+                              work: str | None = None) -> DataFrame:
+    """Every (src, dst) table pair joined by a chain of writes in the log, with the
+    length of the shortest chain."""
+    return lineage_closure(statement_lineage_edges(log, text), work=work)
+
+
+def run_statement_lineage_edges(spark: SparkSession, root: str) -> DataFrame:
+    return statement_lineage_edges(read_table(spark, root, "query_log"))
+
+
+def run_statement_lineage_closure(spark: SparkSession, root: str,
+                                  work: str | None = None) -> DataFrame:
+    return statement_lineage_closure(read_table(spark, root, "query_log"), work=work)
+
+
+# Statement text without comments, in lower case with white space collapsed.
+_CODE_SQL = r"""trim(regexp_replace(lower(regexp_replace(regexp_replace(substring,
+    '/\*.*?\*/', ' ', 'gs'), '--[^\n]*', ' ', 'g')), '[ \t\n\r\f\v]+', ' ', 'g'))"""
+
+_WRITES_SQL = r"""
+WITH c AS (SELECT userid, starttime, """ + _CODE_SQL + r""" AS code FROM query_log),
+b AS (SELECT userid, starttime, code,
+             regexp_replace(code, '(?:extract|substring|trim|overlay) ?\([^()]*\)', ' ', 'g') AS body
+      FROM c),
+w AS (SELECT userid, starttime, body,
+             replace(regexp_extract(code, '^(?:insert (?:into|overwrite)(?: table)?|create (?:or replace )?(?:temp(?:orary)? )?table(?: if not exists)?) ([a-z0-9_$."]+)', 1), '"', '') AS dst,
+             regexp_extract(body, '^(?:insert (?:into|overwrite)(?: table)?|create (?:or replace )?(?:temp(?:orary)? )?table(?: if not exists)?) ([a-z0-9_$."]+) like ([a-z0-9_$."]+)', 2) AS model
+      FROM b),
+r AS (SELECT userid, starttime, dst,
+             list_distinct(list_transform(
+                 list_concat(regexp_extract_all(body, '\b(?:from|join) ([a-z0-9_$."]+)', 1),
+                             CASE WHEN model <> '' THEN [model] ELSE [] END),
+                 lambda n: replace(n, '"', ''))) AS srcs
+      FROM w WHERE dst <> ''),
+e AS (SELECT unnest(srcs) AS src, dst, userid, starttime FROM r)
+"""
+
+STATEMENT_LINEAGE_EDGES_SQL = _WRITES_SQL + """
+SELECT src, dst, count(*)::BIGINT AS statements, count(DISTINCT userid)::BIGINT AS users,
+       min(starttime) AS first_seen, max(starttime) AS last_seen
+FROM e GROUP BY src, dst
+"""
+
+STATEMENT_LINEAGE_CLOSURE_SQL = "WITH RECURSIVE " + _WRITES_SQL.strip()[len("WITH "):] + """,
+d AS (SELECT DISTINCT src, dst FROM e),
+walk(src, dst, depth) AS (
+    SELECT src, dst, 1 FROM d
+    UNION
+    SELECT w.src, d.dst, w.depth + 1 FROM walk w JOIN d ON w.dst = d.src
+    WHERE w.depth < (SELECT count(*) FROM d))
+SELECT src, dst, min(depth)::INT AS depth FROM walk GROUP BY src, dst
+"""

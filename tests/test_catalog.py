@@ -46,3 +46,38 @@ def test_crawl_register_creates_updates_and_drops(spark):
     assert second == {"t_beta": "updated", "t_alpha": "dropped"}
     cols = [c.name for c in spark.catalog.listColumns("crawl_unit.t_beta")]
     assert cols == ["id", "extra"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_statement_lineage_edges(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(ca.run_statement_lineage_edges(spark, root), root, ca.STATEMENT_LINEAGE_EDGES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_statement_lineage_closure(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(ca.run_statement_lineage_closure(spark, root), root,
+                ca.STATEMENT_LINEAGE_CLOSURE_SQL)
+
+
+def test_statement_lineage_from_made_up_log(spark):
+    import datetime as dt
+    t = dt.datetime(2026, 3, 1)
+    # Statements made up for the test: comments, quoting, a LIKE copy and a cycle.
+    log = spark.createDataFrame([
+        (1, t, 'INSERT INTO "Stage"."Orders" SELECT extract(hour from ts) FROM raw.orders -- from x'),
+        (2, t, "/* insert into nowhere */ select * from stage.orders"),
+        (1, t, "create table if not exists report.daily as select * from stage.orders o "
+               "join dim.dates d on o.k = d.k"),
+        (3, t, "create table stage.copy like stage.orders"),
+        (1, t, "insert into raw.orders select * from report.daily"),
+        (1, t, None)], "userid int, starttime timestamp, substring string")
+    edges = {(r.src, r.dst): r.statements for r in ca.statement_lineage_edges(log).collect()}
+    assert edges == {("raw.orders", "stage.orders"): 1, ("stage.orders", "report.daily"): 1,
+                     ("dim.dates", "report.daily"): 1, ("stage.orders", "stage.copy"): 1,
+                     ("report.daily", "raw.orders"): 1}
+    closure = {(r.src, r.dst): r.depth for r in ca.statement_lineage_closure(log).collect()}
+    assert closure[("dim.dates", "stage.copy")] == 4
+    assert closure[("raw.orders", "raw.orders")] == 3
+    assert ("stage.copy", "raw.orders") not in closure
