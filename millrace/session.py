@@ -35,9 +35,17 @@ def build_session(app: str = "millrace", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings a job needs to an existing session."""
+    """Apply the runtime settings a job needs to an existing session.
+
+    Listing a folder with many partition folders (a CSV export by day has one
+    per date) runs one listing task per folder up to the discovery parallelism;
+    about two tasks per core keeps that job as wide as the cluster without
+    paying task start-up for each folder.
+    """
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(2 * cores))
     return spark
 
 
