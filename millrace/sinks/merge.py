@@ -32,6 +32,12 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
                  order: Sequence[str | Column], staging: str, buckets: int = 64) -> None:
     """Upsert ``batch`` into the table at ``path``: one row per key, the one with
     the greatest ``order`` tuple.  ``staging`` must be a fresh folder for this run.
+
+    Each bucket is rewritten by one task, so choose ``buckets`` for the size the
+    table will reach (about 0.5-1 GB per bucket; thousands of buckets for a
+    multi-terabyte table).  The count is part of the table: every merge into one
+    table must use the count it was first written with, or a key could land in
+    two buckets.
     """
     keys = list(keys)
     cols = batch.columns
