@@ -90,13 +90,18 @@ def crawl_register(spark: SparkSession, path: str, database: str, prefix: str =
         loc = f"{path.rstrip('/')}/{ds}"
         name = prefix + ds.split(".")[0]
         full = f"{database}.{name}"
-        inferred = spark.read.format(fmt).load(loc).schema
+        # Merge the schemas of all files (footers are read in one distributed
+        # job): a column added by newer files must show up whichever file is
+        # listed first.
+        inferred = spark.read.format(fmt).option("mergeSchema", "true").load(loc).schema
         if not spark.catalog.tableExists(full):
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.fields)
             spark.sql(f"CREATE TABLE {full} ({ddl}) USING {fmt} LOCATION '{loc}'")
             actions.append((name, loc, "created", len(inferred.fields)))
             continue
-        known = {c.name for c in spark.catalog.listColumns(full)}
+        # The resolved table schema holds the same names as listColumns at a
+        # fraction of the catalog round trips.
+        known = set(spark.table(full).columns)
         added = [f for f in inferred.fields if f.name not in known]
         if added:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
