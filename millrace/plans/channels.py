@@ -285,7 +285,7 @@ def run_channel_crawl_landing_check(spark: SparkSession, root: str,
     report = channel_crawl_landing_check(read_table(spark, root, "channel_crawls"))
     out = job_dir(spark, "channel_clean", work) + "/landing_report"
     report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(report.schema).parquet(out)
 
 
 def run_channel_stats_daily_clean(spark: SparkSession, root: str,
