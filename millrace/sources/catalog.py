@@ -37,9 +37,13 @@ def data_dictionary(spark: SparkSession, database: str) -> DataFrame:
     """
     rows = []
     for t in spark.catalog.listTables(database):
-        for pos, c in enumerate(spark.catalog.listColumns(f"{database}.{t.name}"), start=1):
-            rows.append((t.name, c.name, pos, c.dataType.lower(), bool(c.nullable),
-                         bool(c.isPartition)))
+        full = f"{database}.{t.name}"
+        parts = _partition_columns(spark, full)
+        # The resolved schema lists data columns, then partition columns, as
+        # listColumns does, at a fraction of the catalog round trips.
+        for pos, f in enumerate(spark.table(full).schema.fields, start=1):
+            rows.append((t.name, f.name, pos, f.dataType.simpleString().lower(),
+                         bool(f.nullable), f.name in parts))
     schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
         T.StructField("position", T.IntegerType()), T.StructField("data_type", T.StringType()),
@@ -48,6 +52,19 @@ def data_dictionary(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _partition_columns(spark: SparkSession, table: str) -> set[str]:
+    """Partition column names of ``table``: the rows DESCRIBE TABLE lists after
+    its partition information header."""
+    names: set[str] = set()
+    in_partitions = False
+    for r in spark.sql(f"DESCRIBE TABLE {table}").collect():
+        if r.col_name == "# Partition Information":
+            in_partitions = True
+        elif in_partitions and r.col_name and not r.col_name.startswith("#"):
+            names.add(r.col_name)
+    return names
+
+
 def list_datasets(spark: SparkSession, path: str, exclude: Sequence[str] = ()) -> DataFrame:
     """Datasets under ``path``: one row per top-level entry (file or folder) with
     the number of data files it holds, skipping files whose path matches an

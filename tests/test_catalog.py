@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from millrace.plans import catalog as ca
-from millrace.sources.catalog import crawl_register
+from millrace.sources.catalog import crawl_register, data_dictionary, external_table
 from millrace.tables import TABLE_NAMES, schema_of
 from tests.oracle import assert_same
 
@@ -48,6 +48,19 @@ def test_crawl_register_creates_updates_and_drops(spark):
     assert cols == ["id", "extra"]
 
 
+def test_data_dictionary_marks_partition_columns(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    (spark.range(6).selectExpr("id", "CAST(id * 1.5 AS DECIMAL(7,2)) AS amount", "id % 3 AS day")
+          .write.partitionBy("day").parquet(f"{base}/lines"))
+    external_table(spark, "lines", "id bigint, amount decimal(7,2), day bigint", f"{base}/lines",
+                   database="dict_unit", database_location=f"{base}/db", partitioned_by=["day"])
+    got = [(r.table_name, r.column_name, r.position, r.data_type, r.is_partition)
+           for r in data_dictionary(spark, "dict_unit").orderBy("position").collect()]
+    assert got == [("lines", "id", 1, "bigint", False), ("lines", "amount", 2, "decimal(7,2)", False),
+                   ("lines", "day", 3, "bigint", True)]
+    assert spark.table("dict_unit.lines").count() == 6
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_statement_lineage_edges(spark, request, folder):
     root = request.getfixturevalue(folder)
