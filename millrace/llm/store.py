@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import job_dir
@@ -23,12 +23,15 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_or_shuffled(df: DataFrame, row_bytes: int) -> DataFrame:
+def small_or_shuffled(df: DataFrame, row_bytes: int | Column) -> DataFrame:
     """``df`` marked for broadcast if its rows fit BROADCAST_BYTES, else unchanged.
 
-    ``df`` should be a saved table, whose rows are counted from file footers.
+    ``df`` should be a saved table, which is counted cheaply. For rows without a fixed
+    size, ``row_bytes`` is a column that gives it.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0 if isinstance(row_bytes, Column) \
+        else df.count() * row_bytes
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
