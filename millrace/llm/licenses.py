@@ -8,6 +8,8 @@ another gives way to the longer one, and of equal ones the first rule stays.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,9 +112,10 @@ def _words_before(words: Column, place: Column) -> Column:
 def detections(words: Column) -> Column:
     """Detections of all rules as an array of (start, end, rule, label, weight), suppressed
     ones left out; places are characters of the normalised text."""
-    table = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(p).alias("pattern"), F.lit(k).alias("keyword"),
-                               F.lit(label).alias("label"), F.lit(w).alias("weight"))
-                      for i, (p, k, label, w) in enumerate(rules())))
+    listed = [{"rule": i, "pattern": p, "keyword": k, "label": label, "weight": w}
+              for i, (p, k, label, w) in enumerate(rules())]
+    table = F.from_json(F.lit(json.dumps(listed)), "array<struct<rule:int,pattern:string,"
+                        "keyword:string,label:string,weight:double>>")
 
     def places(rule: Column) -> Column:
         """Each match, looked for from the end of the one before."""
