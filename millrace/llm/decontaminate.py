@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.store import read_corpus, saved
+from millrace.llm.store import read_corpus, saved, sheltered
 from millrace.llm.words import ALNUM, Words, chunks, per_chunk, text_arrays
 
 #: Windows held by a task at a time, and bits of the table that a scan asks first.
@@ -148,8 +148,8 @@ def judge(found: DataFrame, share: float = 0.05) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
     """``docs`` without documents of which at least ``share`` is benchmark text."""
-    found = judge(benchmark_hits(docs, benchmark), share)
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    return sheltered(docs, ["text"], lambda own: judge(
+        benchmark_hits(own, benchmark), share).where("NOT contaminated"))
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -168,8 +168,8 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
             texts[i] = data[offsets[i]: offsets[i + 1]][keep].tobytes().decode()
         return {text: pa.array(texts, pa.string())}
 
-    found = benchmark_hits(docs, benchmark, text=text)
-    return per_chunk(found, text, f"{text} string", cut).select(*docs.columns)
+    return sheltered(docs, [text], lambda own: per_chunk(
+        benchmark_hits(own, benchmark, text=text), text, f"{text} string", cut))
 
 
 def run_benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
-from millrace.llm.store import read_corpus, saved, small_or_shuffled
+from millrace.llm.store import read_corpus, saved, sheltered, small_or_shuffled
 from millrace.llm.words import SPACED, Words, chunks, mix, per_chunk, text_arrays
 
 #: Documents and n-grams that a task compares at a time.
@@ -255,6 +255,34 @@ def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, doc: str
         doc, "n_shingles", F.coalesce("_least", doc).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8, doc: str = "doc_id",
+                     text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of linked ones, that with the smallest id.
+
+    Documents without words are in no group and stay.
+    """
+    rows = saved(set_keys(docs.select(doc, text), n, text).drop(text), "document-sets")
+    found = small_or_shuffled(similar_sets(docs, n, threshold, text), 16)
+    grouped = rows.where("set_key IS NOT NULL").join(found, "set_key", "left").withColumn(
+        "group", F.coalesce("component", "set_key"))
+    counted = saved(grouped.groupBy("group", "set_key", doc).agg(F.count("*").alias("n")), "group-members")
+    order = F.struct(F.col(doc).isNull(), F.col(doc).alias("id"), "set_key", "n")
+    groups = counted.groupBy("group").agg(F.sum("n").alias("members"), F.min(order).alias("first")).where(
+        "members > 1").select("group", F.col("first.id").alias("_id"), F.col("first.set_key").alias("_first"),
+                              F.col("first.n").alias("_alike"))
+    chosen = saved(counted.select("group", "set_key").distinct().join(groups, "group").select(
+        F.col("set_key").alias("_key"), "_id", "_first", "_alike"), "group-choice")
+
+    def keep(own: DataFrame) -> DataFrame:
+        judged = set_keys(own, n, text).join(
+            small_or_shuffled(chosen, 40), F.col("set_key") == F.col("_key"), "left").where(
+            (F.col("_key").isNull()) | (F.col("_key") == F.col("_first")) & F.col(doc).eqNullSafe(F.col("_id")))
+        return judged.where("_alike IS NULL OR _alike = 1").union(
+            judged.where("_alike > 1").dropDuplicates(["set_key"]))
+
+    return sheltered(docs, [doc, text], keep)
+
+
 def run_document_links(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return link_documents(read_corpus(spark, root, "documents"), n=3, threshold=0.9)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.store import read_corpus, saved, small_or_shuffled
+from millrace.llm.store import read_corpus, saved, sheltered, small_or_shuffled
 
 BLOCK_UNITS = 2000
 #: A document is taken at most so many times.
@@ -147,26 +147,25 @@ def sampling_plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weight: Column, doc: str = "doc_id", source: str = "source",
                 text: str = "text", most: int = MOST_COPIES) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it (0 to ``most`` times)."""
-    keys = [F.col(source).cast("string").alias("source"), F.col(doc).cast("string").alias("doc"),
-            word_count(text).alias("size")]
-    rows = saved(docs.select(*keys), "document-sizes")
-    plan = sampling_plan(rows, source_targets(rows, weight, most))
+    keys = [F.col(source).cast("string").alias("_source"), F.col(doc).cast("string").alias("_doc"),
+            word_count(text).alias("_size")]
+    rows = saved(docs.select(*keys).toDF("source", "doc", "size"), "document-sizes")
     # equal rows of which only some are taken once more are told apart by a number
-    plan = saved(plan.groupBy("source", "doc", "size").agg(
+    plan = saved(sampling_plan(rows, source_targets(rows, weight, most)).groupBy(
+        F.col("source").alias("of"), F.col("doc").alias("id"), F.col("size").alias("words")).agg(
         F.min("copies").alias("_least"), F.max("copies").alias("_copies"),
-        F.max_by("rows", "copies").alias("_most")), "sampling-plan")
-    named = docs.select("*", *(k.alias(f"_{i}") for i, k in enumerate(keys)))
-    of = plan.select(F.col("source").alias("_source"), F.col("doc").alias("_doc"),
-                     F.col("size").alias("_size"), "_least", "_copies", "_most")
-    found = named.join(of, F.col("_0").eqNullSafe(F.col("_source"))
-                       & F.col("_1").eqNullSafe(F.col("_doc")) & (F.col("_2") == F.col("_size")))
-    alike = found.where("_least = _copies")
-    number = F.row_number().over(Window.partitionBy("_0", "_1", "_2").orderBy(F.xxhash64(text)))
-    mixed = found.where("_least < _copies").withColumn("_copies", F.when(
-        number <= F.col("_most"), F.col("_copies")).otherwise(F.col("_least")))
-    every = alike.union(mixed).where("_copies > 0")
-    return every.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))) \
-        .select(*docs.columns)
+        F.max_by("rows", "copies").alias("_more")), "sampling-plan")
+
+    def repeat(own: DataFrame) -> DataFrame:
+        found = own.select("*", *keys).join(plan, F.col("_source").eqNullSafe(F.col("of"))
+                                            & F.col("_doc").eqNullSafe(F.col("id")) & (F.col("_size") == F.col("words")))
+        number = F.row_number().over(Window.partitionBy("_source", "_doc", "_size").orderBy(F.xxhash64(text)))
+        mixed = found.where("_least < _copies").withColumn("_copies", F.when(
+            number <= F.col("_more"), F.col("_copies")).otherwise(F.col("_least")))
+        return found.where("_least = _copies").union(mixed).where("_copies > 0").withColumn(
+            "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+
+    return sheltered(docs, [doc, source, text], repeat)
 
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.store import read_corpus
+from millrace.llm.store import read_corpus, sheltered
 from millrace.llm.words import SPACED, RangeHash, Words, chunks, mix, per_chunk, per_text, text_arrays
 
 ORDER, SYMBOL_BITS = 5, 5
@@ -247,7 +247,8 @@ def judge(docs: DataFrame, model: KneserNey, text: str = "text", language: str =
 
 def remove_low_quality(docs: DataFrame) -> DataFrame:
     """``docs`` without those that the rules reject."""
-    return judge(docs, fit(docs)).where("kept").select(*docs.columns)
+    model = fit(docs)
+    return sheltered(docs, ["text", "lang"], lambda own: judge(own, model).where("kept"))
 
 
 def run_document_quality(spark: SparkSession, root: str) -> DataFrame:

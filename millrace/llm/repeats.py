@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.store import read_corpus, saved, small_or_shuffled
+from millrace.llm.store import read_corpus, saved, sheltered, small_or_shuffled
 from millrace.llm.words import RangeHash, chunks, mix, per_chunk, text_arrays
 
 #: Bytes of an anchor, and neighbouring windows in a cell.
@@ -212,9 +212,9 @@ def remove_repeats(docs: DataFrame, window: int = 400, text: str = "text") -> Da
 
     Bytes of characters that are cut in two are dropped.
     """
-    return _cut(docs, window, text, f"{text} string",
-                lambda raw, removed: (_kept(raw, removed).decode(errors="ignore"),),
-                [c for c in docs.columns if c != text]).select(*docs.columns)
+    rest = lambda raw, removed: (_kept(raw, removed).decode(errors="ignore"),)
+    return sheltered(docs, [text], lambda own: _cut(
+        own, window, text, f"{text} string", rest, [c for c in own.columns if c != text]))
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

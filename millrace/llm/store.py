@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sheltered(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` as ``work`` returns them.
+
+    Columns that aren't ``used`` have other names meanwhile, so that none clashes with a
+    column that ``work`` adds.
+    """
+    names = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    out = work(docs.withColumnsRenamed(names))
+    return out.select(*(F.col(names.get(c, c)).alias(c) for c in docs.columns))
+
+
 def small_or_shuffled(df: DataFrame, row_bytes: int | Column) -> DataFrame:
     """``df`` marked for broadcast if its rows fit BROADCAST_BYTES, else unchanged.
 
