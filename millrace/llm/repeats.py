@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,11 +188,13 @@ def _cut(docs: DataFrame, window: int, text: str, schema: str, work, keep: list[
 
     def look(part: pa.RecordBatch) -> dict:
         data, offsets = text_arrays(part.column(text))
-        ranges, out = part.column("ranges").to_pylist(), []
-        for i, own in enumerate(ranges):
-            raw = data[offsets[i]: offsets[i + 1]]
-            out.append(work(raw, _merged(np.array([(r["low"], r["high"]) for r in own]), len(raw))
-                            if own else none))
+        ranges, out = part.column("ranges"), []
+        many = pc.fill_null(pc.list_value_length(ranges), 0).to_numpy()
+        flat = ranges.flatten()
+        every = np.stack([flat.field(i).to_numpy() for i in (0, 1)], axis=1)
+        for i, end in enumerate(np.cumsum(many).tolist()):
+            raw, own = data[offsets[i]: offsets[i + 1]], every[end - many[i]: end]
+            out.append(work(raw, _merged(own, len(raw)) if len(own) else none))
         return {c: pa.array([o[k] for o in out]) if out else [] for k, c in enumerate(names)}
 
     found = repeated_ranges(docs, window, text)
