@@ -4,9 +4,12 @@ All texts are counted by Spark. A modified Kneser-Ney model is made from the
 counts and sent to the tasks as sorted arrays of n-gram keys with their
 probabilities. Characters are mapped to 32 symbols (letters, white space,
 digits, two kinds of punctuation, two of non-ASCII bytes), so a model of order
-5 has at most 32**5 entries, however large the corpus is. Each language gets a
-band around the median of its documents; what lies outside reads like neither
-the language nor any text (too high) or like one phrase over and over (too low).
+5 has at most 32**5 entries, however large the corpus is. A run of the same kind
+of mark or space counts once, so that rows of signs don't read as easy text.
+
+Each language has a band around the median of its documents, wider for short ones,
+whose mean varies more. What lies outside reads like neither the language nor any
+text (too high) or like one phrase over and over (too low).
 """
 
 from __future__ import annotations
@@ -20,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.store import read_corpus, sheltered
+from millrace.llm.store import read_corpus, saved, sheltered
 from millrace.llm.words import SPACED, RangeHash, Words, chunks, mix, per_chunk, per_text, text_arrays
 
 ORDER, SYMBOL_BITS = 5, 5
 SYMBOLS = 1 << SYMBOL_BITS
-#: A band reaches so many times as far from the median as the 5th and 95th percentile.
-BAND_WIDTH = 3.0
+#: A band reaches so many times as far from the median as the quartiles.
+BAND_WIDTH = 6.0
 #: A language with fewer documents uses the band of all documents.
 MIN_LANGUAGE_DOCS = 100
 MIN_WORDS = 50
@@ -49,17 +52,25 @@ _MARKS = np.array([chr(b) in "#*$%&|<>" for b in range(256)])
 _FIRST_BYTE = np.array([b & 0xC0 != 0x80 for b in range(256)])
 
 
-def _codes(data: np.ndarray) -> np.ndarray:
-    """Keys of the n-grams that begin at each byte (the last ORDER - 1 have none)."""
+def _squeezed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of the texts and their offsets, runs of one kind of mark or space as one."""
     symbols = _SYMBOLS[data]
-    out = np.zeros(max(0, len(data) - ORDER + 1), dtype=np.int32)
+    keep = np.ones(len(data), dtype=bool)
+    keep[1:] = (symbols[1:] != symbols[:-1]) | (symbols[1:] > 0) & (symbols[1:] < 27) | (symbols[1:] > 29)
+    keep[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
+    return symbols[keep], np.append(0, np.cumsum(keep))[offsets]
+
+
+def _codes(symbols: np.ndarray) -> np.ndarray:
+    """Keys of the n-grams that begin at each symbol (the last ORDER - 1 have none)."""
+    out = np.zeros(max(0, len(symbols) - ORDER + 1), dtype=np.int32)
     for i in range(ORDER):
         out = (out << SYMBOL_BITS) | symbols[i: len(symbols) - ORDER + 1 + i]
     return out
 
 
 def _inside(offsets: np.ndarray) -> np.ndarray:
-    """Whether the n-gram at each byte ends within its text."""
+    """Whether the n-gram at each symbol ends within its text."""
     ok = np.ones(max(0, int(offsets[-1]) - ORDER + 1), dtype=bool)
     for i in range(1, ORDER):
         cut = offsets[1:-1] - i
@@ -73,9 +84,9 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
         seen = np.zeros(SYMBOLS ** ORDER, dtype=np.int32)
         for batch in batches:
             for part in chunks(batch, text):
-                data, offsets = text_arrays(part.column(text))
-                if len(data) >= ORDER:
-                    keys, n = np.unique(_codes(data)[_inside(offsets)], return_counts=True)
+                symbols, offsets = _squeezed(*text_arrays(part.column(text)))
+                if len(symbols) >= ORDER:
+                    keys, n = np.unique(_codes(symbols)[_inside(offsets)], return_counts=True)
                     seen[keys] += n.astype(np.int32)
         keys = np.flatnonzero(seen).astype(np.int32)
         for i in range(0, len(keys), 100_000):
@@ -96,7 +107,9 @@ class KneserNey:
     """
 
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    bands: dict[str | None, tuple[float, float]] = field(default_factory=dict)
+    #: Median bits of each language and how far the band reaches below and above it for
+    #: a text of one n-gram; ``*`` is for languages without one.
+    bands: dict[str | None, tuple[float, float, float]] = field(default_factory=dict)
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
@@ -147,16 +160,17 @@ def _table(model: KneserNey) -> np.ndarray:
     return _TABLE[model.name]
 
 
-def _mean_bits(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Mean bits a character of each text; NaN for texts shorter than an n-gram."""
-    if len(data) < ORDER:
-        return np.full(len(offsets) - 1, np.nan)
-    ok = np.zeros(len(data), dtype=bool)
-    ok[: len(data) - ORDER + 1] = _inside(offsets)
-    cost = np.zeros(len(data), dtype=np.float32)
-    cost[: len(data) - ORDER + 1] = table[_codes(data)]
+def _mean_bits(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(mean bits a character, n-grams) of each text; NaN for texts shorter than an n-gram."""
+    symbols, offsets = _squeezed(*text_arrays(column))
+    if len(symbols) < ORDER:
+        return np.full(len(offsets) - 1, np.nan), np.zeros(len(offsets) - 1, dtype=np.int64)
+    ok = np.zeros(len(symbols), dtype=bool)
+    ok[: len(symbols) - ORDER + 1] = _inside(offsets)
+    cost = np.zeros(len(symbols), dtype=np.float32)
+    cost[: len(symbols) - ORDER + 1] = table[_codes(symbols)]
     n = per_text(ok, offsets)
-    return np.where(n > 0, per_text(cost * ok, offsets) / np.maximum(n, 1), np.nan)
+    return np.where(n > 0, per_text(cost * ok, offsets) / np.maximum(n, 1), np.nan), n
 
 
 def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> KneserNey:
@@ -166,16 +180,28 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> KneserNe
     order = np.argsort(keys)
     model = KneserNey.of_counts(keys[order], n[order])
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    scored = per_chunk(docs, text, "bits double", lambda part: {
-        "bits": _mean_bits(*text_arrays(part.column(text)), _table(sent.value))}, keep=[language])
-    found = scored.where(~F.isnan("bits")).groupBy(language).agg(
-        F.count("*").alias("n"), F.percentile_approx("bits", [0.05, 0.5, 0.95]).alias("q"))
-    every = scored.where(~F.isnan("bits")).agg(
-        F.percentile_approx("bits", [0.05, 0.5, 0.95]).alias("q")).first().q
-    band = lambda q: (q[1] - BAND_WIDTH * (q[1] - q[0]), q[1] + BAND_WIDTH * (q[2] - q[1]))
-    model.bands = {r[language]: band(r.q) for r in found.where(
-        F.col("n") >= MIN_LANGUAGE_DOCS).collect()}
-    model.bands["*"] = band(every) if every else (0.0, np.inf)
+
+    def score(part: pa.RecordBatch) -> dict:
+        bits, n = _mean_bits(part.column(text), _table(sent.value))
+        return {"bits": bits, "n": n}
+
+    scored = saved(per_chunk(docs.select(text, F.col(language).alias("of")), text, "bits double, n bigint",
+                             score, keep=["of"]).where("n > 0"), "document-bits")
+    every = scored.agg(F.median("bits")).first()[0]
+    middle = scored.groupBy("of").agg(F.count("*").alias("docs"), F.percentile_approx("bits", 0.5).alias("mid"))
+    known = {r.of: r.mid for r in middle.where(F.col("docs") >= MIN_LANGUAGE_DOCS).collect()}
+    if every is None:
+        model.bands = {"*": (0.0, np.inf, np.inf)}
+        return model
+    middles = docs.sparkSession.createDataFrame([(k, v) for k, v in known.items()], "name string, mid double")
+    off = (F.col("bits") - F.coalesce("mid", F.lit(every))) * F.sqrt("n")
+    spread = scored.join(F.broadcast(middles), F.col("of").eqNullSafe(F.col("name")), "left").groupBy(
+        F.when(F.col("mid").isNotNull(), F.struct("name")).alias("known")).agg(
+        F.percentile_approx(off, [0.25, 0.75]).alias("q")).collect()
+    for r in spread:
+        name = r.known.name if r.known else "*"
+        model.bands[name] = (known.get(name, every), max(-BAND_WIDTH * r.q[0], 0.0), max(BAND_WIDTH * r.q[1], 0.0))
+    model.bands.setdefault("*", (every, np.inf, np.inf))
     return model
 
 
@@ -234,12 +260,13 @@ def judge(docs: DataFrame, model: KneserNey, text: str = "text", language: str =
     def look(part: pa.RecordBatch) -> dict:
         held = sent.value
         out = text_counts(part.column(text))
-        out["bits"] = _mean_bits(*text_arrays(part.column(text)), _table(held))
-        low, high = np.array([held.bands.get(x, held.bands["*"]) for x in
-                              part.column(language).to_pylist()]).T
+        out["bits"], n = _mean_bits(part.column(text), _table(held))
+        middle, below, above = np.array([held.bands.get(x, held.bands["*"]) for x in
+                                         part.column(language).to_pylist()]).reshape(-1, 3).T
+        off = (out["bits"] - middle) * np.sqrt(n)
         out["base_failed"] = (out["n_words"] < MIN_WORDS) | (
             out["n_repeat_words"] > MAX_REPEAT_SHARE * out["n_words"])
-        out["kept"] = ~out["base_failed"] & ~((out["bits"] < low) | (out["bits"] > high))
+        out["kept"] = ~out["base_failed"] & ~((off < -below) | (off > above))
         return out
 
     return per_chunk(docs, text, JUDGED, look, None if keep is None else [*keep, language])

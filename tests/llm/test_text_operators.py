@@ -156,3 +156,12 @@ def test_empty_tables(spark):
     assert decontaminate.remove_contaminated(docs, bench).count() == 0
     assert perplexity.remove_low_quality(docs).count() == 0
     assert sharding.number_slots(sharding.shard_rows(docs.select("doc_id"), 8)).count() == 0
+
+
+def test_bands_reject_junk_and_keep_clean_documents(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    judged = perplexity.run_document_quality(spark, root).join(
+        spark.read.parquet(f"{root}/labels.parquet"), "doc_id").where("NOT base_failed")
+    share = {r.quality: r.share for r in judged.groupBy("quality").agg(
+        F.avg(F.col("kept").cast("double")).alias("share")).collect()}
+    assert share[1] > 0.998 and share[0] < 0.45
