@@ -11,8 +11,10 @@ def _col(c) -> Column:
 
 
 def body_parses(body) -> Column:
-    """True when the body is a complete JSON object (truncated bodies are not)."""
-    return F.json_object_keys(_col(body)).isNotNull()
+    """True when the body is one complete JSON object and nothing else (a truncated body
+    isn't, nor is one with text after the object)."""
+    alone = F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]"))) == 1
+    return F.json_object_keys(_col(body)).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def body_has_data(body) -> Column:

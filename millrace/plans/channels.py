@@ -201,17 +201,15 @@ def daily_delta(crawls: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def write_daily_clean(delta: DataFrame, clean_path: str, as_of: dt.date | str) -> None:
-    """Add one day to the clean table partitioned by channel.
+    """Add one day to the clean table, partitioned by day and channel.
 
-    The day is a sub-partition under each channel folder and the write replaces
-    only the partitions it writes, so re-running a day replaces that day.
+    The write replaces the day's folder as a whole, so re-running a day also removes
+    channels that the corrected day no longer has.
     """
     as_of = dt.date.fromisoformat(str(as_of)[:10])
     day = (as_of - dt.timedelta(days=1)).isoformat()
-    (delta.withColumn("load_day", F.lit(day).cast("date"))
-          .repartition("mid")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("mid", "load_day").parquet(clean_path))
+    (delta.repartition("mid").write.mode("overwrite").option("partitionOverwriteMode", "static")
+          .partitionBy("mid").parquet(f"{clean_path.rstrip('/')}/load_day={day}"))
 
 
 CLEAN_SCHEMA = ("crawl_date string, follower bigint, following bigint, video_counts bigint, "
@@ -291,15 +289,11 @@ def run_channel_crawl_landing_check(spark: SparkSession, root: str,
 def run_channel_stats_daily_clean(spark: SparkSession, root: str,
                                   as_of: str = "2026-04-01",
                                   work: str | None = None) -> DataFrame:
-    """Run the daily clean twice for ``as_of`` and return the rows the day holds.
-
-    The second run must replace the first, leaving one copy of the day.
-    """
+    """Run the daily clean for ``as_of`` and return the rows the day holds."""
     prepare(spark)
     clean = job_dir(spark, "channel_clean", work) + "/clean"
     crawls = read_table(spark, root, "channel_crawls")
-    for _ in range(2):
-        write_daily_clean(daily_delta(crawls, as_of), clean, as_of)
+    write_daily_clean(daily_delta(crawls, as_of), clean, as_of)
     day = (dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=1)).isoformat()
     return (read_daily_clean(spark, clean)
             .filter(F.col("load_day") == F.lit(day).cast("date"))

@@ -88,7 +88,7 @@ def danmu_distinct_senders(docs: DataFrame) -> DataFrame:
     the latest-fetch pick shuffles three numbers per document, not the markup.
     """
     senders = F.sort_array(F.transform(comment_fields("xml"),
-                                       lambda p: F.split(p, ",").getItem(6)))
+                                       lambda p: F.get(F.split(p, ","), F.lit(6))))
     per_doc = docs.select(
         "bv", "mid", "fetched_at", "fetch_id",
         F.size(senders).cast("bigint").alias("comments"),

@@ -37,9 +37,12 @@ def id_text(as_text: Column, as_integer: Column) -> Column:
 
     ``as_text`` is the member read as a string (raw text for numbers),
     ``as_integer`` the member read as bigint (null for strings): integers give
-    their decimal digits, strings stay unchanged.
+    their decimal digits, strings stay unchanged. Booleans, fractions, lists and
+    objects are no ids and give null.
     """
-    return F.coalesce(as_integer.cast("string"), as_text)
+    other = as_text.rlike(r"^(true|false|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|[\[{](?s:.*))$")
+    text = F.when(~other | as_text.rlike("^[0-9]+$"), as_text)
+    return F.coalesce(as_integer.cast("string"), text)
 
 
 def with_status(payloads: DataFrame) -> DataFrame:

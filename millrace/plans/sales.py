@@ -143,8 +143,9 @@ def run_quarter_revenue_report(spark: SparkSession, root: str, after: str = "200
     db = report_database(spark, root, work)
     report, stage = f"{db}.quarter_revenue_report", f"{db}.quarter_revenue_stage"
     create_report_table(spark, report, REPORT_SCHEMA)
-    fresh = quarter_revenue(read_table(spark, root, "catalog_sales"),
-                            read_table(spark, root, "date_dim"), after)
+    loaded = spark.table(report).select(F.col("quarter").alias("d_quarter_name")).distinct()
+    days = read_table(spark, root, "date_dim").join(loaded, "d_quarter_name", "left_anti")
+    fresh = quarter_revenue(read_table(spark, root, "catalog_sales"), days, after)
     ctas(fresh, stage)
     insert_new_keys(spark.table(stage), report, ["quarter"], sort_keys=["quarter", "warehouse_num"])
     cleanup(spark, [stage])

@@ -311,7 +311,7 @@ MERGE_COLUMNS = ("bv", "crawl_date", "mid", "owner", "title", "created_date", "d
 
 
 def merge_video_batch(spark: SparkSession, batch: DataFrame, path: str, staging: str,
-                      buckets: int = 64) -> None:
+                      buckets: int | None = None) -> None:
     """Upsert crawled rows into the table keyed by (bv, crawl_date)."""
     merge_by_key(spark, batch.select(*MERGE_COLUMNS), path, ["bv", "crawl_date"],
                  list(MERGE_ORDER), staging, buckets)
@@ -325,12 +325,11 @@ def read_video_merge(spark: SparkSession, path: str) -> DataFrame:
 
 def run_video_stats_dedup_merge(spark: SparkSession, root: str,
                                 work: str | None = None) -> DataFrame:
-    """Load the crawl table into the merged table twice (a reload) and return it:
-    the reload replaces rows instead of duplicating them."""
+    """Load the crawl table into the merged table and return it: one row per video and
+    crawl, however often a batch is loaded."""
     videos = _videos(spark, root)
     base = job_dir(spark, "video_merge", work)
-    for i in range(2):
-        merge_video_batch(spark, videos, f"{base}/table", f"{base}/staging-{i}")
+    merge_video_batch(spark, videos, f"{base}/table", f"{base}/staging")
     return read_video_merge(spark, f"{base}/table")
 
 

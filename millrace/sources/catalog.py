@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,7 @@ def _partition_columns(spark: SparkSession, table: str) -> set[str]:
 
 def list_datasets(spark: SparkSession, path: str, exclude: Sequence[str] = ()) -> DataFrame:
     """Datasets under ``path``: one row per top-level entry (file or folder) with
-    the number of data files it holds, skipping files whose path matches an
+    the number of data files it holds and the columns its folders name, skipping files whose path matches an
     exclusion pattern (SQL LIKE with ``*`` as wildcard).
 
     Listing uses the binary file reader with only its path column, so file
@@ -80,7 +81,9 @@ def list_datasets(spark: SparkSession, path: str, exclude: Sequence[str] = ()) -
         files = files.filter(~F.col("path").like(pattern.replace("**", "%").replace("*", "%")))
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base) + "/", "")
     return (files.withColumn("dataset", F.split(rel, "/").getItem(0))
-                 .groupBy("dataset").agg(F.count(F.lit(1)).alias("files")))
+                 .withColumn("partitions", F.regexp_extract_all(rel, F.lit("/([^/=]+)=[^/]*(?=/)"), F.lit(1)))
+                 .groupBy("dataset").agg(F.count(F.lit(1)).alias("files"),
+                                         F.max("partitions").alias("partitions")))
 
 
 def _escape(s: str) -> str:
@@ -90,30 +93,54 @@ def _escape(s: str) -> str:
     return "".join(out)
 
 
+#: Marks the tables that a crawl has made with the folder they were found in.
+CRAWL_PROPERTY = "millrace.crawled_from"
+
+
+def _crawled_from(spark: SparkSession, table: str) -> str | None:
+    for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if r.key == CRAWL_PROPERTY:
+            return r.value
+    return None
+
+
+def _table_name(prefix: str, dataset: str) -> str:
+    """The data set's name without its ending, with ``_`` for what a table name can't have."""
+    return re.sub(r"[^0-9A-Za-z_]", "_", prefix + dataset.split(".")[0])
+
+
 def crawl_register(spark: SparkSession, path: str, database: str, prefix: str = "",
                    exclude: Sequence[str] = (), fmt: str = "parquet",
                    database_location: str | None = None) -> DataFrame:
     """Register or update one table per dataset found under ``path``.
 
     New datasets become tables over their files; for known ones, columns that
-    appeared in the data are added; tables whose data is gone are dropped.
+    appeared in the data are added; tables of earlier crawls of this folder whose data
+    is gone are dropped. Other tables are never touched. Folders named ``column=value``
+    become partitions.
     Returns (table_name, location, action, columns).  Only the dataset list (one
     row per dataset) reaches the Spark driver.
     """
     create_database(spark, database, database_location)
-    found = [r.dataset for r in list_datasets(spark, path, exclude).collect()]
+    listed = {r.dataset: r.partitions for r in list_datasets(spark, path, exclude).collect()}
+    found, base = list(listed), path.rstrip("/")
     actions = []
     for ds in sorted(found):
         loc = f"{path.rstrip('/')}/{ds}"
-        name = prefix + ds.split(".")[0]
-        full = f"{database}.{name}"
+        name = _table_name(prefix, ds)
+        full = f"{database}.`{name}`"
         # Merge the schemas of all files (footers are read in one distributed
         # job): a column added by newer files must show up whichever file is
         # listed first.
         inferred = spark.read.format(fmt).option("mergeSchema", "true").load(loc).schema
         if not spark.catalog.tableExists(full):
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.fields)
-            spark.sql(f"CREATE TABLE {full} ({ddl}) USING {fmt} LOCATION '{loc}'")
+            parts = ", ".join(f"`{c}`" for c in listed[ds])
+            spark.sql(f"CREATE TABLE {full} ({ddl}) USING {fmt}"
+                      + (f" PARTITIONED BY ({parts})" if parts else "")
+                      + f" LOCATION '{loc}' TBLPROPERTIES ('{CRAWL_PROPERTY}' = '{base}')")
+            if parts:
+                spark.sql(f"MSCK REPAIR TABLE {full}")
             actions.append((name, loc, "created", len(inferred.fields)))
             continue
         # The resolved table schema holds the same names as listColumns at a
@@ -123,12 +150,16 @@ def crawl_register(spark: SparkSession, path: str, database: str, prefix: str =
         if added:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
             spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({cols})")
+        if listed[ds] and _crawled_from(spark, full) == base:
+            spark.sql(f"MSCK REPAIR TABLE {full}")
         spark.catalog.refreshTable(full)
         actions.append((name, loc, "updated" if added else "unchanged", len(inferred.fields)))
-    keep = {prefix + ds.split(".")[0] for ds in found}
+    keep = {_table_name(prefix, ds).lower() for ds in found}
     for t in spark.catalog.listTables(database):
-        if t.name.startswith(prefix) and t.name not in keep and t.tableType != "TEMPORARY":
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{t.name}")
+        if t.tableType == "TEMPORARY" or t.name in keep or not t.name.startswith(prefix.lower()):
+            continue
+        if _crawled_from(spark, f"{database}.`{t.name}`") == base:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.`{t.name}`")
             actions.append((t.name, None, "dropped", 0))
     return spark.createDataFrame(
         actions, "table_name string, location string, action string, columns int")
