@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
