@@ -22,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
@@ -98,14 +98,16 @@ def segment_hashes(ngrams: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _segments(docs: DataFrame, n: int, threshold: float, text: str) -> DataFrame:
-    """(set_key, segment) of all texts."""
+    """(set_key, segment) of all texts; a task names equal sets once."""
     def cut(batches):
+        seen: set[int] = set()
         for batch in batches:
             for part in chunks(batch, text):
-                sets = [s for s in ngram_sets(part.column(text), n) if len(s)]
-                made = [segment_hashes(s, threshold) for s in sets]
-                keys = np.repeat(np.array([_set_key(s) for s in sets], dtype=np.int64),
-                                 [len(m) for m in made])
+                sets = {_set_key(s): s for s in ngram_sets(part.column(text), n) if len(s)}
+                new = [k for k in sets if k not in seen]
+                seen.update(new)
+                made = [segment_hashes(sets[k], threshold) for k in new]
+                keys = np.repeat(np.array(new, dtype=np.int64), np.array([len(m) for m in made], dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys), pa.array(np.concatenate([*made, np.zeros(0, _U)]).view(np.int64))],
                     names=["set_key", "segment"])
@@ -179,12 +181,9 @@ def similar_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8,
     ``threshold`` counts in whole percent.
     """
     percent = round(100 * threshold)
-    postings = _segments(docs, n, threshold, text)
-    shared = saved(postings.groupBy("segment").agg(
-        F.min("set_key").alias("hub"), F.max("set_key").alias("_last"))
-        .where("hub != _last").drop("_last"), "shared-segments")
-    blocks = components(postings.join(small_or_shuffled(shared, 16), "segment").select(
-        F.col("set_key").alias("a"), F.col("hub").alias("b")))
+    alike = Window.partitionBy("segment").orderBy("set_key")
+    blocks = components(_segments(docs, n, threshold, text).select(
+        F.col("set_key").alias("a"), F.first("set_key").over(alike).alias("b")))
 
     def hashes(part: pa.RecordBatch) -> dict:
         return {"ngrams": pa.array([s.tobytes() for s in ngram_sets(part.column(text), n)],
