@@ -34,6 +34,9 @@ PART_DOCS, PART_NGRAMS = 2000, 2_000_000
 PIVOTS = 32
 #: Sizes of sets are handled in ranges, each so many times as far as the last.
 _SIZE_RANGE = 1.5
+#: With more segments than this, the odds that two similar sets have none but empty ones
+#: in common are under one in a million, even right at the threshold.
+SURE_SEGMENTS = 16
 #: Weight of a probe against a merge step when lists are divided into short and long.
 _PROBE_WEIGHT = 0.01
 
@@ -75,8 +78,8 @@ def segment_hashes(ngrams: np.ndarray, threshold: float) -> np.ndarray:
     """Hashes of the set's segments; two sets with the threshold's similarity share one.
 
     A set close to the end of its size range is also dealt as sets of the next range are.
-    Equal segments may both be empty; a set with an empty segment is therefore dealt
-    again in another way, until none is empty.
+    Equal segments may both be empty; a set with few segments and an empty one is therefore
+    dealt again in another way, until none is empty.
     """
     size, out = len(ngrams), []
     first = int(math.log(size) / math.log(_SIZE_RANGE) + 1e-9)
@@ -92,7 +95,7 @@ def segment_hashes(ngrams: np.ndarray, threshold: float) -> np.ndarray:
             full = np.bincount(at, minlength=segments) > 0
             names = mix(low * _U(0x9E3779B97F4A7C15) + high) + np.arange(segments, dtype=_U)
             out.append(mix(names + _U(way * 1000 + band))[full])
-            if full.all():
+            if full.all() or segments > SURE_SEGMENTS:
                 break
     return np.concatenate(out)
 
