@@ -218,7 +218,7 @@ def similar_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8,
                           ["block", "part"], percent), "set-links")
     found = components(links)
 
-    labelled = sets.join(large, "block").join(found, F.col("set_key") == F.col("node"), "left") \
+    labelled = sets.join(small_or_shuffled(large, 24), "block").join(small_or_shuffled(found, 16), F.col("set_key") == F.col("node"), "left") \
         .withColumn("label", F.coalesce("component", "set_key")).drop("node", "component")
     main = labelled.groupBy("block", "label").count().groupBy("block").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"))
@@ -233,8 +233,7 @@ def similar_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8,
     meet = open_blocks.withColumn("part", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("stray_parts") - 1))).union(
         open_blocks.where(stray).withColumn("part", F.explode(every)).withColumn("other", stray_part))
-    late = _linked(meet.select("block", "part", "other", "set_key", "label", "ngrams")
-                   .dropDuplicates(["block", "part", "other", "set_key"]),
+    late = _linked(meet.select("block", "part", "other", "set_key", "label", "ngrams"),
                    ["block", "part", "other"], percent)
     found = components(links.union(late))
     return found.select(F.col("node").alias("set_key"), "component")
