@@ -1,9 +1,9 @@
 """N-gram Jaccard join: documents whose sets of word n-grams overlap enough.
 
-Documents are first brought together in blocks. The n-grams of a set are dealt
-by their hash into one segment more than two similar sets can differ in n-grams,
-so two similar sets always have an equal segment. Documents that share segments,
-directly or through others, make a block, and no link leaves its block.
+Documents are first brought together in blocks. Every set gets names that depend on
+its n-grams, so many that two similar sets have one in common (the odds of a miss are
+one in ten million for two sets right at the threshold, and less above it). Documents
+that share names, directly or through others, make a block; no link leaves its block.
 
 Within a block a T-occurrence search finds the links: every document looks up
 its n-grams in inverted lists. Its longest lists are left aside, the short ones
@@ -32,11 +32,10 @@ from millrace.llm.words import SPACED, Words, chunks, mix, per_chunk, text_array
 #: Documents and n-grams that a task compares at a time.
 PART_DOCS, PART_NGRAMS = 2000, 2_000_000
 PIVOTS = 32
+#: Names that a set gets, about, and the odds that two sets right at the threshold share none.
+NAMES, MISSED = 64, 1e-7
 #: Sizes of sets are handled in ranges, each so many times as far as the last.
-_SIZE_RANGE = 1.5
-#: With more segments than this, the odds that two similar sets have none but empty ones
-#: in common are under one in a million, even right at the threshold.
-SURE_SEGMENTS = 16
+_SIZE_RANGE = 4
 #: Weight of a probe against a merge step when lists are divided into short and long.
 _PROBE_WEIGHT = 0.01
 
@@ -74,48 +73,67 @@ def set_keys(docs: DataFrame, n: int, text: str = "text") -> DataFrame:
     return per_chunk(docs, text, "n_shingles bigint, set_key bigint", look)
 
 
-def segment_hashes(ngrams: np.ndarray, threshold: float) -> np.ndarray:
-    """Hashes of the set's segments; two sets with the threshold's similarity share one.
+def signatures(ngrams: np.ndarray, threshold: float) -> np.ndarray:
+    """Names of the set such that two sets with the threshold's similarity share one.
 
-    A set close to the end of its size range is also dealt as sets of the next range are.
-    Equal segments may both be empty; a set with few segments and an empty one is therefore
-    dealt again in another way, until none is empty.
+    The n-grams are placed on a line by their hash, small sets many times. What follows an
+    evenly spaced point on it is the same n-gram in two sets as often as their similarity
+    says. A name covers as many points as leave odds of MISSED that no name is shared. Sizes
+    are handled in ranges; a set close to the end of one is also named as those of the next.
     """
+    length = max(1, min(16, int(math.log(1 - MISSED ** (1 / NAMES)) / math.log(min(threshold, 0.99)))))
+    names = math.ceil(math.log(MISSED) / math.log(1 - min(threshold, 0.99) ** length))
+    points = names * length
     size, out = len(ngrams), []
-    first = int(math.log(size) / math.log(_SIZE_RANGE) + 1e-9)
-    last = int(math.log(size / threshold) / math.log(_SIZE_RANGE) + 1e-6)
-    for band in range(first, last + 1):
-        most = _SIZE_RANGE ** (band + 1)
-        segments = int(2 * most * (1 - threshold) / (1 + threshold) + 1e-9) + 1
-        for way in range(64):
-            spread = mix(ngrams + _U(way * 1000 + band))
-            at = ((spread >> _U(32)) * _U(segments) >> _U(32)).astype(np.int64)
-            low, high = (np.bincount(at, x.astype(np.float64), segments).astype(_U)
-                         for x in (spread & _U(0xFFFFFFFF), spread >> _U(32)))
-            full = np.bincount(at, minlength=segments) > 0
-            names = mix(low * _U(0x9E3779B97F4A7C15) + high) + np.arange(segments, dtype=_U)
-            out.append(mix(names + _U(way * 1000 + band))[full])
-            if full.all() or segments > SURE_SEGMENTS:
-                break
+    first = int(math.log(size, _SIZE_RANGE) + 1e-9)
+    last = int(math.log(size / threshold, _SIZE_RANGE) + 1e-6)
+    for scale in range(first, last + 1):
+        times = -(-2 * points // _SIZE_RANGE ** scale)
+        salt = np.arange(times, dtype=_U) * _U(0x9E3779B97F4A7C15) + _U(scale)
+        line = np.sort(mix(ngrams[None, :] + salt[:, None]), axis=None)
+        at = np.searchsorted(line, np.arange(points, dtype=_U) * _U((1 << 64) // points))
+        found = line[at % len(line)].reshape(names, length)
+        name = np.arange(names, dtype=_U) + _U(scale * names)
+        for i in range(length):
+            name = mix(name + found[:, i])
+        out.append(name)
     return np.concatenate(out)
 
 
-def _segments(docs: DataFrame, n: int, threshold: float, text: str) -> DataFrame:
-    """(set_key, segment) of all texts; a task names equal sets once."""
-    def cut(batches):
+def _shared(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer (key, name) rows that connect the same keys.
+
+    Only the first key with a name keeps it; the others get a name shared with that key alone,
+    once for each two keys. So a name that very many sets have doesn't fill one task later.
+    """
+    by = np.argsort(names, kind="stable")
+    keys, names = keys[by], names[by]
+    new = np.append(True, names[1:] != names[:-1])[: len(names)]
+    hubs = keys[new][np.cumsum(new) - 1]
+    pairs = np.unique(np.stack([keys, hubs], axis=1)[~new], axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    own = mix(mix(pairs[:, 0]) + pairs[:, 1])
+    return (np.concatenate([keys[new], pairs[:, 0], pairs[:, 1]]),
+            np.concatenate([names[new], own, own]))
+
+
+def _named(docs: DataFrame, n: int, threshold: float, text: str) -> DataFrame:
+    """(set_key, name): sets that may be similar are connected by names; equal sets are one."""
+    def name(batches):
         seen: set[int] = set()
         for batch in batches:
+            keys, names = [np.zeros(0, _U)], [np.zeros(0, _U)]
             for part in chunks(batch, text):
-                sets = {_set_key(s): s for s in ngram_sets(part.column(text), n) if len(s)}
-                new = [k for k in sets if k not in seen]
-                seen.update(new)
-                made = [segment_hashes(sets[k], threshold) for k in new]
-                keys = np.repeat(np.array(new, dtype=np.int64), np.array([len(m) for m in made], dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(np.concatenate([*made, np.zeros(0, _U)]).view(np.int64))],
-                    names=["set_key", "segment"])
+                for ngrams in ngram_sets(part.column(text), n):
+                    if len(ngrams) and (key := _set_key(ngrams)) not in seen:
+                        seen.add(key)
+                        names.append(signatures(ngrams, threshold))
+                        keys.append(np.full(len(names[-1]), key, dtype=np.int64).view(_U))
+            made = _shared(np.concatenate(keys), np.concatenate(names))
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in made],
+                                             names=["set_key", "name"])
 
-    return docs.select(text).mapInArrow(cut, "set_key bigint, segment bigint")
+    return docs.select(text).mapInArrow(name, "set_key bigint, name bigint")
 
 
 def link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
@@ -184,8 +202,8 @@ def similar_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8,
     ``threshold`` counts in whole percent.
     """
     percent = round(100 * threshold)
-    alike = Window.partitionBy("segment").orderBy("set_key")
-    blocks = components(_segments(docs, n, threshold, text).select(
+    alike = Window.partitionBy("name").orderBy("set_key")
+    blocks = components(_named(docs, n, threshold, text).select(
         F.col("set_key").alias("a"), F.first("set_key").over(alike).alias("b")))
 
     def hashes(part: pa.RecordBatch) -> dict:

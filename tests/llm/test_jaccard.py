@@ -68,8 +68,8 @@ def test_empty_table(spark):
     assert jaccard.link_documents(documents(spark, [])).count() == 0
 
 
-def test_equal_segment_for_every_similar_pair():
-    """Sets at exactly the threshold always share a segment."""
+def test_shared_name_for_every_similar_pair():
+    """Sets at exactly the threshold always share a name."""
     import numpy as np
 
     rng = np.random.default_rng(2)
@@ -79,4 +79,4 @@ def test_equal_segment_for_every_similar_pair():
             a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
             b = np.concatenate([a[:same], rng.integers(0, 1 << 63, (10 * same - 8 * size) // 8,
                                                        dtype=np.uint64)])
-            assert set(jaccard.segment_hashes(a, 0.8)) & set(jaccard.segment_hashes(b, 0.8))
+            assert set(jaccard.signatures(a, 0.8)) & set(jaccard.signatures(b, 0.8))
