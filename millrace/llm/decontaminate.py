@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus, saved, sheltered
-from millrace.llm.words import ALNUM, Words, chunks, per_chunk, text_arrays
+from millrace.llm.words import ALNUM, Words, chunks, map_batches, per_chunk, text_arrays
 
 #: Windows held by a task at a time, and bits of the table that a scan asks first.
 BLOCK_WINDOWS = 200_000
@@ -59,7 +59,7 @@ def item_windows(benchmark: DataFrame, window: int = 13, item: str = "item_id",
 
     rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"),
                             F.col(text).alias("text"))
-    return rows.mapInArrow(cut, WINDOW_SCHEMA).distinct()
+    return map_batches(rows, cut, WINDOW_SCHEMA).distinct()
 
 
 class _Block:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.components import components
 from millrace.llm.store import read_corpus, saved, sheltered, small_or_shuffled
-from millrace.llm.words import SPACED, Words, chunks, mix, per_chunk, text_arrays
+from millrace.llm.words import SPACED, Words, chunks, map_batches, mix, per_chunk, text_arrays
 
 #: Documents and n-grams that a task compares at a time.
 PART_DOCS, PART_NGRAMS = 2000, 2_000_000
@@ -133,7 +133,7 @@ def _named(docs: DataFrame, n: int, threshold: float, text: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in made],
                                              names=["set_key", "name"])
 
-    return docs.select(text).mapInArrow(name, "set_key bigint, name bigint")
+    return map_batches(docs.select(text), name, "set_key bigint, name bigint")
 
 
 def link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:

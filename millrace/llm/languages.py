@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus
-from millrace.llm.words import SPACED, Words, chunks, per_chunk, text_arrays
+from millrace.llm.words import SPACED, Words, chunks, map_batches, per_chunk, text_arrays
 
 #: Trigrams are counted by a hash of so many bits.
 TRIGRAM_BITS = 16
@@ -79,7 +79,7 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang") -> Languages:
         yield from rows()
 
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    found = labelled.select(text, label).mapInArrow(count, "label string, key int, n bigint") \
+    found = map_batches(labelled.select(text, label), count, "label string, key int, n bigint") \
         .groupBy("label", "key").agg(F.sum("n").alias("n")).toArrow()
     labels, keys, n = (found.column(c) for c in ("label", "key", "n"))
     names = sorted(pc.unique(labels).to_pylist())

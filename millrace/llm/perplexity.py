@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus, saved, sheltered
-from millrace.llm.words import SPACED, RangeHash, Words, chunks, mix, per_chunk, per_text, text_arrays
+from millrace.llm.words import (
+    SPACED, RangeHash, Words, chunks, map_batches, mix, per_chunk, per_text, text_arrays,
+)
 
 ORDER, SYMBOL_BITS = 5, 5
 SYMBOLS = 1 << SYMBOL_BITS
@@ -94,7 +96,7 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(seen[own].astype(np.int64))],
                                              names=["key", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "key int, n bigint")
+    rows = map_batches(docs.select(text), count, "key int, n bigint")
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 

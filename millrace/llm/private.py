@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus, sheltered
-from millrace.llm.words import chunks, per_chunk, per_text, text_arrays
+from millrace.llm.words import chunks, map_batches, per_chunk, per_text, text_arrays
 
 KINDS = ("email", "ip", "card", "phone")
 #: The trees are fitted on at most so many candidates, those with the smallest hashes.
@@ -172,7 +172,7 @@ def fit(docs: DataFrame, text: str = "text") -> tuple[Trees, list[float]]:
                     [pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.int32()),
                      pa.array([r[2] for r in rows], pa.int64())], names=["x", "certain", "hash"])
 
-    sample = docs.select(text).mapInArrow(propose, "x array<int>, certain int, hash bigint").orderBy(
+    sample = map_batches(docs.select(text), propose, "x array<int>, certain int, hash bigint").orderBy(
         "hash", "certain", "x").limit(TRAIN_CANDIDATES).toPandas()
     x = np.array(sample.x.tolist(), dtype=np.int64).reshape(len(sample), FEATURES)
     y, held = sample.certain.to_numpy(dtype=float), sample.hash.to_numpy() % 3 == 0

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus, saved, sheltered, small_or_shuffled
-from millrace.llm.words import RangeHash, chunks, mix, per_chunk, text_arrays
+from millrace.llm.words import RangeHash, chunks, map_batches, mix, per_chunk, text_arrays
 
 #: Bytes of an anchor, and neighbouring windows in a cell.
 ANCHOR, CELL = 64, 48
@@ -101,7 +101,7 @@ def _runs(texts: DataFrame, window: int) -> DataFrame:
                      pa.ListArray.from_arrays(lists, pa.array(cover.view(np.int64)))],
                     names=["text_key", "anchor", "at", "first", "last", "cell", "shared", "whole"])
 
-    return texts.mapInArrow(cut, RUNS)
+    return map_batches(texts, cut, RUNS)
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
@@ -124,7 +124,7 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                      pa.array(place), pa.array(RangeHash(data).of(at, at + window).view(np.int64))],
                     names=["text_key", "n", "first", "hash"])
 
-    return texts.mapInArrow(cut, "text_key bigint, n bigint, first bigint, hash bigint")
+    return map_batches(texts, cut, "text_key bigint, n bigint, first bigint, hash bigint")
 
 
 def repeated_ranges(docs: DataFrame, window: int = 400, text: str = "text") -> DataFrame:

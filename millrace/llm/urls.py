@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus, saved
-from millrace.llm.words import chunks, mix, per_chunk, per_text, text_arrays
+from millrace.llm.words import chunks, map_batches, mix, per_chunk, per_text, text_arrays
 
 ORDER = 5
 #: Contexts and their next characters are counted by a hash of so many bits.
@@ -111,7 +111,7 @@ def _count(urls: DataFrame) -> np.ndarray:
             own = keys[i: i + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(flat[own].astype(np.int64))], names=["key", "n"])
 
-    found = urls.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    found = map_batches(urls, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(int(np.prod(shape)), dtype=np.float32)
     counts[found.column("key").to_numpy()] = found.column("n").to_numpy()
     return counts.reshape(shape)

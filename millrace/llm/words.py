@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 CHUNK_BYTES = 500_000
+#: Spark hands texts to tasks in batches of about this size; its own default only counts rows.
+BATCH_BYTES = "4m"
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -123,6 +125,13 @@ def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
         lo = hi
 
 
+def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str | T.StructType) -> DataFrame:
+    """``df.mapInArrow`` with batches of bounded size, however long the texts are."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(work, schema)
+
+
 def per_chunk(df: DataFrame, text: str, schema: str | T.StructType,
               work: Callable[[pa.RecordBatch], dict | None], keep: list[str] | None = None
               ) -> DataFrame:
@@ -145,7 +154,7 @@ def per_chunk(df: DataFrame, text: str, schema: str | T.StructType,
                     names=names + new.names)
 
     read = df if keep is None else df.select(*dict.fromkeys([*keep, text]))
-    return read.mapInArrow(run, T.StructType(fields))
+    return map_batches(read, run, T.StructType(fields))
 
 
 def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
