@@ -35,6 +35,8 @@ BAND_WIDTH = 6.0
 #: A language with fewer documents uses the band of all documents.
 MIN_LANGUAGE_DOCS = 100
 MIN_WORDS = 50
+#: A task merges its counts of n-grams when so many have come together.
+MERGE_KEYS = 1_000_000
 MAX_REPEAT_SHARE = 0.5
 
 
@@ -80,20 +82,31 @@ def _inside(offsets: np.ndarray) -> np.ndarray:
     return ok
 
 
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their counts from several (keys, counts)."""
+    keys, n = (np.concatenate(x) for x in zip(*counts))
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.add.reduceat(n, starts) if len(n) else n
+
+
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
     """Occurrences n of each n-gram key in all texts. Each task sums up before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SYMBOLS ** ORDER, dtype=np.int32)
+        held, waiting = [(np.zeros(0, np.int32), np.zeros(0, np.int64))], 0
         for batch in batches:
             for part in chunks(batch, text):
                 symbols, offsets = _squeezed(*text_arrays(part.column(text)))
-                if len(symbols) >= ORDER:
-                    keys, n = np.unique(_codes(symbols)[_inside(offsets)], return_counts=True)
-                    seen[keys] += n.astype(np.int32)
-        keys = np.flatnonzero(seen).astype(np.int32)
+                if len(symbols) < ORDER:
+                    continue
+                held.append(np.unique(_codes(symbols)[_inside(offsets)], return_counts=True))
+                waiting += len(held[-1][0])
+                if waiting > max(MERGE_KEYS, len(held[0][0])):
+                    held, waiting = [_summed(held)], 0
+        keys, n = _summed(held)
         for i in range(0, len(keys), 100_000):
-            own = keys[i: i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(seen[own].astype(np.int64))],
+            yield pa.RecordBatch.from_arrays([pa.array(x[i: i + 100_000]) for x in (keys, n)],
                                              names=["key", "n"])
 
     rows = map_batches(docs.select(text), count, "key int, n bigint")
