@@ -35,6 +35,8 @@ BAND_WIDTH = 6.0
 #: A language with fewer documents uses the band of all documents.
 MIN_LANGUAGE_DOCS = 100
 MIN_WORDS = 50
+#: Tasks keep the bits of an n-gram in one byte, in steps of this size.
+BIT_STEP = 0.1
 #: A task merges its counts of n-grams when so many have come together.
 MERGE_KEYS = 1_000_000
 MAX_REPEAT_SHARE = 0.5
@@ -146,12 +148,12 @@ class KneserNey:
         return cls(levels[::-1])
 
     def bits(self) -> np.ndarray:
-        """-log2 of the probability of every possible n-gram of the highest order."""
+        """-log2 of the probability of every possible n-gram of the highest order, in BIT_STEPs."""
         lower = np.full(1, 1 / SYMBOLS, dtype=np.float32)
         for order, (keys, own, contexts, left) in enumerate(self.levels, 1):
             weight = np.ones(SYMBOLS ** (order - 1), dtype=np.float32)
             weight[contexts] = left
-            out = np.empty(SYMBOLS ** order, dtype=np.float16 if order == ORDER else np.float32)
+            out = np.empty(SYMBOLS ** order, dtype=np.uint8 if order == ORDER else np.float32)
             step = min(len(out), 1 << 20)
             for i in range(0, len(out), step):
                 part = np.repeat(weight[i // SYMBOLS: (i + step) // SYMBOLS], SYMBOLS) if order > 1 \
@@ -159,7 +161,7 @@ class KneserNey:
                 part *= np.resize(np.roll(lower, -(i % len(lower))), step)
                 a, b = np.searchsorted(keys, [i, i + step])
                 part[keys[a:b] - i] += own[a:b]
-                out[i: i + step] = -np.log2(part) if order == ORDER else part
+                out[i: i + step] = np.clip(np.rint(-np.log2(part) / BIT_STEP), 0, 255) if order == ORDER else part
             lower = out
         return lower
 
@@ -183,7 +185,7 @@ def _mean_bits(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndar
     ok = np.zeros(len(symbols), dtype=bool)
     ok[: len(symbols) - ORDER + 1] = _inside(offsets)
     cost = np.zeros(len(symbols), dtype=np.float32)
-    cost[: len(symbols) - ORDER + 1] = table[_codes(symbols)]
+    cost[: len(symbols) - ORDER + 1] = table[_codes(symbols)] * np.float32(BIT_STEP)
     n = per_text(ok, offsets)
     return np.where(n > 0, per_text(cost * ok, offsets) / np.maximum(n, 1), np.nan), n
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-CHUNK_BYTES = 500_000
+CHUNK_BYTES = 200_000
 #: Spark hands texts to tasks in batches of about this size; its own default only counts rows.
 BATCH_BYTES = "4m"
 
@@ -128,8 +128,12 @@ def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str | T.StructType) -> DataFrame:
     """``df.mapInArrow`` with batches of bounded size, however long the texts are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(run, schema)
 
 
 def per_chunk(df: DataFrame, text: str, schema: str | T.StructType,
