@@ -147,13 +147,17 @@ class KneserNey:
             keys, n = np.unique(keys & (SYMBOLS ** (order - 1) - 1), return_counts=True)
         return cls(levels[::-1])
 
-    def bits(self) -> np.ndarray:
-        """-log2 of the probability of every possible n-gram of the highest order, in BIT_STEPs."""
+    def bits(self, unit: float | None = None) -> np.ndarray:
+        """-log2 of the probability of every possible n-gram of the highest order.
+
+        With ``unit``, in whole units that fit a byte.
+        """
+        kind = np.float16 if unit is None else np.uint8
         lower = np.full(1, 1 / SYMBOLS, dtype=np.float32)
         for order, (keys, own, contexts, left) in enumerate(self.levels, 1):
             weight = np.ones(SYMBOLS ** (order - 1), dtype=np.float32)
             weight[contexts] = left
-            out = np.empty(SYMBOLS ** order, dtype=np.uint8 if order == ORDER else np.float32)
+            out = np.empty(SYMBOLS ** order, dtype=kind if order == ORDER else np.float32)
             step = min(len(out), 1 << 20)
             for i in range(0, len(out), step):
                 part = np.repeat(weight[i // SYMBOLS: (i + step) // SYMBOLS], SYMBOLS) if order > 1 \
@@ -161,7 +165,9 @@ class KneserNey:
                 part *= np.resize(np.roll(lower, -(i % len(lower))), step)
                 a, b = np.searchsorted(keys, [i, i + step])
                 part[keys[a:b] - i] += own[a:b]
-                out[i: i + step] = np.clip(np.rint(-np.log2(part) / BIT_STEP), 0, 255) if order == ORDER else part
+                if order == ORDER:
+                    part = -np.log2(part) if unit is None else np.clip(np.rint(-np.log2(part) / unit), 0, 255)
+                out[i: i + step] = part
             lower = out
         return lower
 
@@ -173,7 +179,7 @@ def _table(model: KneserNey) -> np.ndarray:
     """The model's table, made once in each Python worker."""
     if model.name not in _TABLE:
         _TABLE.clear()
-        _TABLE[model.name] = model.bits()
+        _TABLE[model.name] = model.bits(BIT_STEP)
     return _TABLE[model.name]
 
 
