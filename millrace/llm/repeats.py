@@ -69,6 +69,20 @@ RUNS = ("text_key bigint, anchor bigint, at bigint, first bigint, last bigint, c
         "shared array<bigint>, whole array<bigint>")
 
 
+def _anchor_hashes(texts: DataFrame, window: int) -> DataFrame:
+    """(anchor): the hash of every anchor, as in ``_runs``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                data, offsets = text_arrays(part.column("text"))
+                hashes = RangeHash(data)
+                at, _, _ = _anchors(data, offsets, hashes, window)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.of(at, at + min(ANCHOR, window)).view(np.int64))], names=["anchor"])
+
+    return map_batches(texts.select("text"), cut, "anchor bigint")
+
+
 def _runs(texts: DataFrame, window: int) -> DataFrame:
     """Runs of windows with one anchor: the anchor's hash and place, and for each cell
     from ``cell`` on the hash of what its windows share and of all that they cover
@@ -130,15 +144,14 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
 def repeated_ranges(docs: DataFrame, window: int = 400, text: str = "text") -> DataFrame:
     """(text_key, ranges): the byte ranges of each text that are covered by repeated windows.
 
-    text_key is xxhash64 of the text. Ranges may overlap; a text that occurs more than
-    once has its whole length.
+    text_key is xxhash64 of the text. Ranges are sorted and apart from each other; that of a
+    text that occurs more than once goes from 0 to far beyond its end.
     """
     texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).where(
         F.octet_length("text") >= window)
-    runs = _runs(texts, window)
-    anchors = saved(runs.select("anchor").groupBy("anchor").count().where("count > 1").select("anchor"),
-                    "repeated-anchors")
-    found = runs.join(small_or_shuffled(anchors, 16), "anchor").groupBy(
+    anchors = saved(_anchor_hashes(texts, window).groupBy("anchor").count().where("count > 1")
+                    .select("anchor"), "repeated-anchors")
+    found = _runs(texts, window).join(small_or_shuffled(anchors, 16), "anchor").groupBy(
         "text_key", "at", "first", "last", "cell").agg(
         F.count("*").alias("n"), F.first("shared").alias("shared"), F.first("whole").alias("whole"))
     cells = found.select("text_key", "n", "at", "first", "last", "cell", F.posexplode(
@@ -166,25 +179,45 @@ def repeated_ranges(docs: DataFrame, window: int = 400, text: str = "text") -> D
     once = texts.join(small_or_shuffled(ranges.select("text_key"), 16), "text_key", "left_semi") \
         .groupBy("text_key").agg(F.first("text").alias("text"))
     windows = saved(_windows(once.join(ranges, "text_key"), window), "open-windows")
-    again = windows.groupBy("hash").agg(F.sum("n").alias("_places")).where("_places > 1").select("hash")
-    single = windows.join(again, "hash").select(
+    again = saved(windows.groupBy("hash").agg(F.sum("n").alias("_places")).where("_places > 1")
+                  .select("hash"), "repeated-windows")
+    single = windows.join(small_or_shuffled(again, 16), "hash").select(
         "text_key", F.col("first").alias("low"), (F.col("first") + window).alias("high"))
-    return saved(covered.union(copies).union(single).groupBy("text_key").agg(
-        F.collect_list(F.struct("low", "high")).alias("ranges")), "repeated-ranges")
+    return saved(_merged(covered.union(copies).union(single).groupBy("text_key").agg(
+        F.collect_list(F.struct("low", "high")).alias("ranges"))), "repeated-ranges")
 
 
-def _merged(ranges: np.ndarray, length: int) -> np.ndarray:
-    """Sorted ranges, overlapping and touching ones joined."""
-    ranges = np.minimum(ranges[np.argsort(ranges[:, 0], kind="stable")], length)
-    reach = np.maximum.accumulate(ranges[:, 1])
-    new = np.append(True, ranges[1:, 0] > reach[:-1])
-    return np.stack([ranges[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]], axis=1)
+def _merged(found: DataFrame) -> DataFrame:
+    """(text_key, ranges) with each text's ranges sorted, overlapping and touching ones joined."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ranges = batch.column("ranges")
+            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(ranges).to_numpy())
+            low, high = (ranges.flatten().field(i).to_numpy() for i in (0, 1))
+            order = np.lexsort((low, text))
+            text, low, high = text[order], low[order], high[order]
+            first = np.append(True, text[1:] != text[:-1])
+            # a text's reach starts anew: ends are ranked so that later texts lie above earlier ones
+            rank = np.empty(len(high), dtype=np.int64)
+            by_end = np.lexsort((high, text))
+            rank[by_end] = np.arange(len(high))
+            reach = high[by_end][np.maximum.accumulate(rank)]
+            new = np.flatnonzero(first | np.append(True, low[1:] > reach[:-1]))
+            spans = pa.StructArray.from_arrays(
+                [pa.array(low[new]), pa.array(reach[np.append(new[1:], len(low)) - 1])], names=["low", "high"])
+            bounds = np.searchsorted(text[new], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_key"), pa.ListArray.from_arrays(pa.array(bounds), spans)],
+                names=["text_key", "ranges"])
+
+    return map_batches(found, join, "text_key bigint, ranges array<struct<low: bigint, high: bigint>>")
 
 
 def _cut(docs: DataFrame, window: int, text: str, schema: str, work, keep: list[str]) -> DataFrame:
     """``docs`` with the columns that ``work`` makes of (bytes, removed ranges) of each text."""
     names = [c.split()[0] for c in schema.split(", ")]
-    none = np.zeros((0, 2), dtype=np.int64)
 
     def look(part: pa.RecordBatch) -> dict:
         data, offsets = text_arrays(part.column(text))
@@ -194,7 +227,7 @@ def _cut(docs: DataFrame, window: int, text: str, schema: str, work, keep: list[
         every = np.stack([flat.field(i).to_numpy() for i in (0, 1)], axis=1)
         for i, end in enumerate(np.cumsum(many).tolist()):
             raw, own = data[offsets[i]: offsets[i + 1]], every[end - many[i]: end]
-            out.append(work(raw, _merged(own, len(raw)) if len(own) else none))
+            out.append(work(raw, np.minimum(own, len(raw))))
         return {c: pa.array([o[k] for o in out]) if out else [] for k, c in enumerate(names)}
 
     found = repeated_ranges(docs, window, text)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from millrace.session import job_dir
 from millrace.tables import table_path
 
+#: Frees the shuffle files of a query as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: A table is broadcast only if its measured size is below this many bytes.
 BROADCAST_BYTES = 24_000_000
 
@@ -18,11 +20,17 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to a fresh shared folder and read back.
 
     This cuts the lineage: later steps read files that every executor can
-    reach, so a lost executor never makes a finished step run again.
+    reach, so a lost executor never makes a finished step run again. The shuffle
+    files behind the table have no further use and are freed at once.
     """
-    path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, job_dir(df.sparkSession, job)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sheltered(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
