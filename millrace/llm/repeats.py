@@ -15,7 +15,8 @@ one left open:
 
 Each step is a Spark aggregation of short hashes and a join back, so a passage
 that stands in a third of all documents is counted in parts, and no group of
-copies is ever gathered in one task.
+copies is ever gathered in one task. Both sides of the joins with repeated cells
+and windows grow with the corpus, so these are shuffled at every size.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ from millrace.llm.store import read_corpus, saved, sheltered, small_or_shuffled
 from millrace.llm.words import RangeHash, chunks, map_batches, mix, per_chunk, text_arrays
 
 #: Bytes of an anchor, and neighbouring windows in a cell.
-ANCHOR, CELL = 64, 48
+ANCHOR, CELL = 64, 24
+
+#: Where a range ends that takes in a whole text; no string of Spark's is longer.
+FAR = (1 << 31) - 1
 
 _U = np.uint64
 
@@ -163,14 +167,14 @@ def repeated_ranges(docs: DataFrame, window: int = 400, text: str = "text") -> D
         F.sum("n").alias("_places"), F.min("whole").alias("_low"), F.max("whole").alias("_high"))
         .where("_places > 1").select("shared", (
             (F.col("_low") == F.col("_high")) & (F.col("_low") != 0)).alias("alike")), "repeated-cells")
-    near = saved(cells.join(small_or_shuffled(groups, 24), "shared"), "open-cells")
+    near = saved(cells.join(groups.hint("merge"), "shared"), "open-cells")
 
     last_window = F.col("at") - F.col("cell") * CELL
     first_window = last_window - CELL + 1
     covered = near.where("alike").select("text_key", first_window.alias("low"),
                                          (last_window + window).alias("high"))
     copies = near.where("n > 1").select("text_key").distinct().select(
-        "text_key", F.lit(0).cast("long").alias("low"), F.lit((1 << 62)).alias("high"))
+        "text_key", F.lit(0).cast("long").alias("low"), F.lit(FAR).cast("long").alias("high"))
     ranges = near.where("NOT alike").groupBy("text_key").agg(
         F.max("n").alias("n"), F.collect_list(F.struct(
             F.greatest("first", first_window).alias("low"),
@@ -181,21 +185,23 @@ def repeated_ranges(docs: DataFrame, window: int = 400, text: str = "text") -> D
     windows = saved(_windows(once.join(ranges, "text_key"), window), "open-windows")
     again = saved(windows.groupBy("hash").agg(F.sum("n").alias("_places")).where("_places > 1")
                   .select("hash"), "repeated-windows")
-    single = windows.join(small_or_shuffled(again, 16), "hash").select(
+    single = windows.join(again.hint("merge"), "hash").select(
         "text_key", F.col("first").alias("low"), (F.col("first") + window).alias("high"))
+    # a range travels as one number: a list of structs would take four times the space
+    span = F.shiftleft("low", 32) + F.col("high")
     return saved(_merged(covered.union(copies).union(single).groupBy("text_key").agg(
-        F.collect_list(F.struct("low", "high")).alias("ranges"))), "repeated-ranges")
+        F.collect_list(span).alias("spans"))), "repeated-ranges")
 
 
 def _merged(found: DataFrame) -> DataFrame:
-    """(text_key, ranges) with each text's ranges sorted, overlapping and touching ones joined."""
+    """(text_key, ranges) of (text_key, spans): sorted, overlapping and touching ones joined."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ranges = batch.column("ranges")
-            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(ranges).to_numpy())
-            low, high = (ranges.flatten().field(i).to_numpy() for i in (0, 1))
+            spans = batch.column("spans")
+            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(spans).to_numpy())
+            low, high = spans.flatten().to_numpy() >> 32, spans.flatten().to_numpy() & FAR
             order = np.lexsort((low, text))
             text, low, high = text[order], low[order], high[order]
             first = np.append(True, text[1:] != text[:-1])
@@ -205,11 +211,11 @@ def _merged(found: DataFrame) -> DataFrame:
             rank[by_end] = np.arange(len(high))
             reach = high[by_end][np.maximum.accumulate(rank)]
             new = np.flatnonzero(first | np.append(True, low[1:] > reach[:-1]))
-            spans = pa.StructArray.from_arrays(
+            ranges = pa.StructArray.from_arrays(
                 [pa.array(low[new]), pa.array(reach[np.append(new[1:], len(low)) - 1])], names=["low", "high"])
             bounds = np.searchsorted(text[new], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key"), pa.ListArray.from_arrays(pa.array(bounds), spans)],
+                [batch.column("text_key"), pa.ListArray.from_arrays(pa.array(bounds), ranges)],
                 names=["text_key", "ranges"])
 
     return map_batches(found, join, "text_key bigint, ranges array<struct<low: bigint, high: bigint>>")
