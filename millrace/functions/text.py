@@ -29,8 +29,12 @@ _TABLE = r'([a-z0-9_$."]+)'
 # Statement heads that write the table named next.
 _WRITE_HEAD = (r'^(?:insert (?:into|overwrite)(?: table)?'
                r'|create (?:or replace )?(?:temp(?:orary)? )?table(?: if not exists)?)')
-# Calls whose argument list may hold FROM without naming a table.
-_FROM_CALLS = r'(?:extract|substring|trim|overlay) ?\([^()]*\)'
+# Calls and comparisons that may hold FROM without naming a table.
+_FROM_CALLS = r'(?:extract|substring|trim|overlay) ?\([^()]*\)|\bdistinct from '
+# Tables named in one go: "a, b x, c as y".
+_TABLES = f'({_TABLE[1:-1]}(?:(?: as)?(?: [a-z0-9_$]+)? ?, ?{_TABLE[1:-1]})*)'
+# Names that WITH gives to queries of the statement itself.
+_NAMED_QUERY = r'(?:\bwith (?:recursive )?|\) ?, ?)([a-z0-9_$"]+) ?(?:\([^()]*\) ?)?as ?\('
 
 
 def sql_code(sql) -> Column:
@@ -57,10 +61,14 @@ def written_table(code) -> Column:
 
 
 def read_tables(code) -> Column:
-    """Distinct tables a statement reads: names after FROM and JOIN, and the model
-    table of CREATE TABLE ... LIKE.  ``code`` is text as :func:`sql_code` returns it."""
+    """Distinct tables a statement reads: names after FROM (also several with commas) and
+    JOIN, without those that its WITH defines, and the model table of CREATE TABLE ... LIKE.
+    ``code`` is text as :func:`sql_code` returns it."""
     body = F.regexp_replace(_col(code), _FROM_CALLS, " ")
-    named = F.regexp_extract_all(body, F.lit(r"\b(?:from|join) " + _TABLE), 1)
+    lists = F.regexp_extract_all(body, F.lit(r"\b(?:from|join) " + _TABLES), 1)
+    named = F.transform(F.flatten(F.transform(lists, lambda part: F.split(part, " ?, ?"))),
+                        lambda name: F.regexp_extract(name, "^" + _TABLE, 1))
+    own = F.regexp_extract_all(body, F.lit(_NAMED_QUERY), 1)
     like = F.regexp_extract(body, _WRITE_HEAD + " " + _TABLE + " like " + _TABLE, 2)
     names = F.concat(named, F.when(like != "", F.array(like)).otherwise(F.array()))
-    return F.array_distinct(F.transform(names, _unquote))
+    return F.array_except(F.transform(names, _unquote), F.transform(own, _unquote))

@@ -164,7 +164,7 @@ _CODE_SQL = r"""trim(regexp_replace(lower(regexp_replace(regexp_replace(substrin
 _WRITES_SQL = r"""
 WITH c AS (SELECT userid, starttime, """ + _CODE_SQL + r""" AS code FROM query_log),
 b AS (SELECT userid, starttime, code,
-             regexp_replace(code, '(?:extract|substring|trim|overlay) ?\([^()]*\)', ' ', 'g') AS body
+             regexp_replace(code, '(?:extract|substring|trim|overlay) ?\([^()]*\)|\bdistinct from ', ' ', 'g') AS body
       FROM c),
 w AS (SELECT userid, starttime, body,
              replace(regexp_extract(code, '^(?:insert (?:into|overwrite)(?: table)?|create (?:or replace )?(?:temp(?:orary)? )?table(?: if not exists)?) ([a-z0-9_$."]+)', 1), '"', '') AS dst,
@@ -172,11 +172,18 @@ w AS (SELECT userid, starttime, body,
       FROM b),
 r AS (SELECT userid, starttime, dst,
              list_distinct(list_transform(
-                 list_concat(regexp_extract_all(body, '\b(?:from|join) ([a-z0-9_$."]+)', 1),
+                 list_concat(list_transform(flatten(list_transform(
+                         regexp_extract_all(body, '\b(?:from|join) ([a-z0-9_$."]+(?:(?: as)?(?: [a-z0-9_$]+)? ?, ?[a-z0-9_$."]+)*)', 1),
+                         lambda part: string_split_regex(part, ' ?, ?'))),
+                         lambda name: regexp_extract(name, '^[a-z0-9_$."]+')),
                              CASE WHEN model <> '' THEN [model] ELSE [] END),
-                 lambda n: replace(n, '"', ''))) AS srcs
+                 lambda n: replace(n, '"', ''))) AS srcs,
+             list_transform(regexp_extract_all(body,
+                 '(?:\bwith (?:recursive )?|\) ?, ?)([a-z0-9_$"]+) ?(?:\([^()]*\) ?)?as ?\(', 1),
+                 lambda n: replace(n, '"', '')) AS own
       FROM w WHERE dst <> ''),
-e AS (SELECT unnest(srcs) AS src, dst, userid, starttime FROM r)
+e AS (SELECT unnest(list_filter(srcs, lambda s: NOT list_contains(own, s))) AS src, dst, userid,
+             starttime FROM r)
 """
 
 STATEMENT_LINEAGE_EDGES_SQL = _WRITES_SQL + """

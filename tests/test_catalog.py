@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from millrace.functions.text import read_tables, sql_code
 from millrace.plans import catalog as ca
 from millrace.sources.catalog import crawl_register, data_dictionary, external_table
 from millrace.tables import TABLE_NAMES, schema_of
@@ -94,3 +95,16 @@ def test_statement_lineage_from_made_up_log(spark):
     assert closure[("dim.dates", "stage.copy")] == 4
     assert closure[("raw.orders", "raw.orders")] == 3
     assert ("stage.copy", "raw.orders") not in closure
+
+
+def test_tables_read_by_a_statement(spark):
+    # made-up statements
+    cases = {
+        "INSERT INTO t SELECT * FROM a, b x, c AS y WHERE x.i = y.i": {"a", "b", "c"},
+        "INSERT INTO t WITH q AS (SELECT * FROM a), r AS (SELECT * FROM q) SELECT * FROM r JOIN b": {"a", "b"},
+        "INSERT INTO t SELECT * FROM a WHERE a.i IS DISTINCT FROM a.j ORDER BY i, j": {"a"},
+        "INSERT INTO t SELECT 1": set(),
+    }
+    rows = spark.createDataFrame([(c,) for c in cases], "sql string")
+    got = {r.sql: set(r.reads) for r in rows.select("sql", read_tables(sql_code("sql")).alias("reads")).collect()}
+    assert got == cases
