@@ -27,8 +27,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: str = "text") -> Column:
-    """Words between white space; a null text has none."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    """Words between white space; a null text has none.
+
+    Every word shrinks to one letter, as ``regexp_count`` would hold all words of a text at once.
+    """
+    letters = F.translate(F.regexp_replace(text, WORD, "x"), " \t\n\v\f\r", "")
+    return F.coalesce(F.length(letters), F.lit(0)).cast("long")
 
 
 def source_targets(docs: DataFrame, weight: Column, most: int = MOST_COPIES) -> DataFrame:

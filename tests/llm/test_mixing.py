@@ -1,6 +1,7 @@
 """Mixing sources: targets, balance, repeatability and odd rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -63,3 +64,10 @@ def test_rows_are_repeated_as_planned(spark):
 
 def test_empty_table(spark):
     assert mixing.mix_sources(documents(spark, []), F.lit(1)).count() == 0
+
+
+def test_word_count(spark):
+    texts = [None, "", " \t\n", "a", " a\u00a0b\tc\x0b\x0cd\r\n", "x$1 \\ \x00 \u00e9\U0001f600 x", "a b " * 5000]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: r.n for r in rows.select("i", mixing.word_count().alias("n")).collect()}
+    assert got == {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in enumerate(texts)}
