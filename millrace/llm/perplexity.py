@@ -32,8 +32,11 @@ ORDER, SYMBOL_BITS = 5, 5
 SYMBOLS = 1 << SYMBOL_BITS
 #: A band reaches so many times as far from the median as the quartiles.
 BAND_WIDTH = 6.0
-#: A language with fewer documents uses the band of all documents.
-MIN_LANGUAGE_DOCS = 100
+#: The spread of all documents around their languages' medians counts like so many
+#: documents of each language, so that a language with few isn't judged by those alone.
+COMMON_DOCS = 100
+#: Nothing is known of a language without documents, so none of its texts is rejected.
+OPEN_BAND = (0.0, np.inf, np.inf)
 MIN_WORDS = 50
 #: Tasks keep the bits of an n-gram in one byte, in steps of this size.
 BIT_STEP = 0.1
@@ -125,7 +128,7 @@ class KneserNey:
 
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     #: Median bits of each language and how far the band reaches below and above it for
-    #: a text of one n-gram; ``*`` is for languages without one.
+    #: a text of one n-gram.
     bands: dict[str | None, tuple[float, float, float]] = field(default_factory=dict)
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
@@ -210,21 +213,14 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> KneserNe
 
     scored = saved(per_chunk(docs.select(text, F.col(language).alias("of")), text, "bits double, n bigint",
                              score, keep=["of"]).where("n > 0"), "document-bits")
-    every = scored.agg(F.median("bits")).first()[0]
-    middle = scored.groupBy("of").agg(F.count("*").alias("docs"), F.percentile_approx("bits", 0.5).alias("mid"))
-    known = {r.of: r.mid for r in middle.where(F.col("docs") >= MIN_LANGUAGE_DOCS).collect()}
-    if every is None:
-        model.bands = {"*": (0.0, np.inf, np.inf)}
-        return model
-    middles = docs.sparkSession.createDataFrame([(k, v) for k, v in known.items()], "name string, mid double")
-    off = (F.col("bits") - F.coalesce("mid", F.lit(every))) * F.sqrt("n")
-    spread = scored.join(F.broadcast(middles), F.col("of").eqNullSafe(F.col("name")), "left").groupBy(
-        F.when(F.col("mid").isNotNull(), F.struct("name")).alias("known")).agg(
-        F.percentile_approx(off, [0.25, 0.75]).alias("q")).collect()
-    for r in spread:
-        name = r.known.name if r.known else "*"
-        model.bands[name] = (known.get(name, every), max(-BAND_WIDTH * r.q[0], 0.0), max(BAND_WIDTH * r.q[1], 0.0))
-    model.bands.setdefault("*", (every, np.inf, np.inf))
+    middles = scored.groupBy(F.col("of").alias("name")).agg(F.percentile_approx("bits", 0.5).alias("mid"))
+    off = scored.join(F.broadcast(middles), F.col("of").eqNullSafe(F.col("name"))).select(
+        "name", "mid", ((F.col("bits") - F.col("mid")) * F.sqrt("n")).alias("off"))
+    quartiles = F.percentile_approx("off", [0.25, 0.75]).alias("q")
+    common = off.agg(quartiles).first().q
+    for r in off.groupBy("name", "mid").agg(F.count("*").alias("docs"), quartiles).collect():
+        low, high = (np.array(r.q) * r.docs + np.array(common) * COMMON_DOCS) / (r.docs + COMMON_DOCS)
+        model.bands[r.name] = (r.mid, max(-BAND_WIDTH * low, 0.0), max(BAND_WIDTH * high, 0.0))
     return model
 
 
@@ -284,7 +280,7 @@ def judge(docs: DataFrame, model: KneserNey, text: str = "text", language: str =
         held = sent.value
         out = text_counts(part.column(text))
         out["bits"], n = _mean_bits(part.column(text), _table(held))
-        middle, below, above = np.array([held.bands.get(x, held.bands["*"]) for x in
+        middle, below, above = np.array([held.bands.get(x, OPEN_BAND) for x in
                                          part.column(language).to_pylist()]).reshape(-1, 3).T
         off = (out["bits"] - middle) * np.sqrt(n)
         out["base_failed"] = (out["n_words"] < MIN_WORDS) | (

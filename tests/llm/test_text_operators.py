@@ -165,3 +165,14 @@ def test_bands_reject_junk_and_keep_clean_documents(spark):
     share = {r.quality: r.share for r in judged.groupBy("quality").agg(
         F.avg(F.col("kept").cast("double")).alias("share")).collect()}
     assert share[1] > 0.998 and share[0] < 0.45
+
+
+def test_languages_with_few_documents_have_their_own_median(spark):
+    rng = random.Random(4)
+    letters = {"en": "etaoin", "xx": "bcdfghjklmnpqrstvwz", "yy": "aku"}
+    spelt = lambda lang: " ".join("".join(rng.choice(letters[lang]) for _ in range(5)) for _ in range(200))
+    sizes = {"en": 150, "xx": 40, "yy": 10}
+    docs = spark.createDataFrame([(spelt(lang), lang) for lang, n in sizes.items() for _ in range(n)],
+                                 "text string, lang string")
+    kept = perplexity.remove_low_quality(docs).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in kept} == sizes
