@@ -1,11 +1,15 @@
 """Quality rules: character n-gram perplexity within bands of the language.
 
 All texts are counted by Spark. A modified Kneser-Ney model is made from the
-counts and sent to the tasks as sorted arrays of n-gram keys with their
-probabilities. Characters are mapped to 32 symbols (letters, white space,
-digits, two kinds of punctuation, two of non-ASCII bytes), so a model of order
-5 has at most 32**5 entries, however large the corpus is. A run of the same kind
-of mark or space counts once, so that rows of signs don't read as easy text.
+counts and sent to the tasks as sorted arrays of n-gram hashes with their
+probabilities, which grow with the corpus. Letters of all scripts count as they are,
+in lower case; digits, white space and two kinds of ASCII marks count as one symbol
+each. A run of the same kind of mark or space counts once, so that rows of signs don't
+read as easy text.
+
+A text that the model has read would seem easy to it, however random its letters. So
+the texts are dealt to two halves by their hash, which keeps copies together, and each
+half is judged by what was counted in the other.
 
 Each language has a band around the median of its documents, wider for short ones,
 whose mean varies more. What lies outside reads like neither the language nor any
@@ -14,7 +18,6 @@ text (too high) or like one phrase over and over (too low).
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,8 +31,7 @@ from millrace.llm.words import (
     SPACED, RangeHash, Words, chunks, map_batches, mix, per_chunk, per_text, text_arrays,
 )
 
-ORDER, SYMBOL_BITS = 5, 5
-SYMBOLS = 1 << SYMBOL_BITS
+ORDER = 5
 #: A band reaches so many times as far from the median as the quartiles.
 BAND_WIDTH = 6.0
 #: The spread of all documents around their languages' medians counts like so many
@@ -38,44 +40,66 @@ COMMON_DOCS = 100
 #: Nothing is known of a language without documents, so none of its texts is rejected.
 OPEN_BAND = (0.0, np.inf, np.inf)
 MIN_WORDS = 50
-#: Tasks keep the bits of an n-gram in one byte, in steps of this size.
-BIT_STEP = 0.1
 #: A task merges its counts of n-grams when so many have come together.
 MERGE_KEYS = 1_000_000
 MAX_REPEAT_SHARE = 0.5
 
 
-def _symbol(b: int) -> int:
-    c = chr(b)
-    if b >= 128:
-        return 30 + b % 2
-    if c.isalpha():
-        return ord(c.lower()) - 96
-    if c.isdigit():
-        return 27
-    return 28 if c in ".,;:!?'\"()-" else 29 if b > 32 else 0
+_U = np.uint64
+_STEP = _U(0xD6E8FEB86659FD93)
+#: Bits of a code point.
+_POINT = 21
+
+
+def _symbol(c: int) -> int:
+    """The code point that stands for a character in n-grams."""
+    s = chr(c)
+    if s.isspace() or c < 32:
+        return ord(" ")
+    if s.isdecimal():
+        return ord("0")
+    if c < 128 and not s.isalpha():
+        return ord("." if s in ".,;:!?'\"()-" else "#")
+    return ord(s.lower()) if len(s.lower()) == 1 else c
 
 
-_SYMBOLS = np.array([_symbol(b) for b in range(256)], dtype=np.int32)
+_SYMBOLS = np.array([_symbol(c) for c in range(0x20000)] + list(range(0x20000, 1 << _POINT)), dtype=np.int32)
 _MARKS = np.array([chr(b) in "#*$%&|<>" for b in range(256)])
 _FIRST_BYTE = np.array([b & 0xC0 != 0x80 for b in range(256)])
 
 
+def _code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 texts and their offsets."""
+    first = _FIRST_BYTE[data]
+    starts = np.flatnonzero(first)
+    points = data[starts].astype(np.int32)
+    wide = np.flatnonzero(points >= 0xC0)
+    lead = points[wide]
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    value = lead & (0x7F >> size)
+    for i in (1, 2, 3):
+        more = size > i
+        value[more] = value[more] << 6 | data[starts[wide[more]] + i] & 0x3F
+    points[wide] = value
+    return points, np.append(0, np.cumsum(first))[offsets]
+
+
 def _squeezed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of the texts and their offsets, runs of one kind of mark or space as one."""
-    symbols = _SYMBOLS[data]
-    keep = np.ones(len(data), dtype=bool)
-    keep[1:] = (symbols[1:] != symbols[:-1]) | (symbols[1:] > 0) & (symbols[1:] < 27) | (symbols[1:] > 29)
+    points, offsets = _code_points(data, offsets)
+    symbols = _SYMBOLS[points]
+    keep = np.ones(len(symbols), dtype=bool)
+    keep[1:] = (symbols[1:] != symbols[:-1]) | (symbols[1:] >= ord("a"))
     keep[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
     return symbols[keep], np.append(0, np.cumsum(keep))[offsets]
 
 
-def _codes(symbols: np.ndarray) -> np.ndarray:
-    """Keys of the n-grams that begin at each symbol (the last ORDER - 1 have none)."""
-    out = np.zeros(max(0, len(symbols) - ORDER + 1), dtype=np.int32)
-    for i in range(ORDER):
-        out = (out << SYMBOL_BITS) | symbols[i: len(symbols) - ORDER + 1 + i]
-    return out
+def _hashes(gram: list[np.ndarray]) -> np.ndarray:
+    """64-bit hashes of n-grams, given as their halves and each of their symbols."""
+    out = np.zeros(len(gram[0]), dtype=_U)
+    for part in gram:
+        out = out * _STEP + part.astype(_U) + _U(1)
+    return mix(out)
 
 
 def _inside(offsets: np.ndarray) -> np.ndarray:
@@ -87,128 +111,147 @@ def _inside(offsets: np.ndarray) -> np.ndarray:
     return ok
 
 
-def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and their counts from several (keys, counts)."""
-    keys, n = (np.concatenate(x) for x in zip(*counts))
-    order = np.argsort(keys, kind="stable")
-    keys, n = keys[order], n[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[starts], np.add.reduceat(n, starts) if len(n) else n
+def _ngrams(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """(half of the text and symbols of every n-gram, n-grams of each text)."""
+    data, offsets = text_arrays(column)
+    halves = RangeHash(data).of(offsets[:-1], offsets[1:]) & _U(1)
+    symbols, offsets = _squeezed(data, offsets)
+    at = np.flatnonzero(_inside(offsets)) if len(symbols) >= ORDER else np.zeros(0, dtype=np.int64)
+    n = np.maximum(np.diff(offsets) - ORDER + 1, 0)
+    return [np.repeat(halves, n), *(symbols[at + i] for i in range(ORDER))], n
+
+
+def _summed(counts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sorted hashes, heads, tails and counts of distinct n-grams from several such."""
+    hashes, heads, tails, n = (np.concatenate(x) for x in zip(*counts))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    own = order[starts]
+    return hashes[starts], heads[own], tails[own], np.add.reduceat(n[order], starts) if len(n) else n
 
 
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences n of each n-gram key in all texts. Each task sums up before the shuffle."""
+    """Occurrences n of each n-gram in each half of the texts. Each task sums up before the shuffle.
+
+    head has the half and the first two symbols, tail the others.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = [(np.zeros(0, np.int32), np.zeros(0, np.int64))], 0
+        held, waiting = [(np.zeros(0, _U), *np.zeros((3, 0), np.int64))], 0
         for batch in batches:
             for part in chunks(batch, text):
-                symbols, offsets = _squeezed(*text_arrays(part.column(text)))
-                if len(symbols) < ORDER:
-                    continue
-                held.append(np.unique(_codes(symbols)[_inside(offsets)], return_counts=True))
+                gram, _ = _ngrams(part.column(text))
+                half, a, b, c, d, e = (x.astype(np.int64) for x in gram)
+                held.append(_summed([(_hashes(gram), (half << _POINT | a) << _POINT | b,
+                                      (c << _POINT | d) << _POINT | e, np.ones(len(a), np.int64))]))
                 waiting += len(held[-1][0])
                 if waiting > max(MERGE_KEYS, len(held[0][0])):
                     held, waiting = [_summed(held)], 0
-        keys, n = _summed(held)
-        for i in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x[i: i + 100_000]) for x in (keys, n)],
-                                             names=["key", "n"])
+        _, *columns = _summed(held)
+        for i in range(0, len(columns[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x[i: i + 100_000]) for x in columns],
+                                             names=["head", "tail", "n"])
+
+    rows = map_batches(docs.select(text), count, "head bigint, tail bigint, n bigint")
+    return rows.groupBy("head", "tail").agg(F.sum("n").alias("n"))
+
+
+class HashTable:
+    """Values by 64-bit hash in sorted arrays, with an index of where each prefix begins."""
 
-    rows = map_batches(docs.select(text), count, "key int, n bigint")
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+    def __init__(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        self.hashes = np.append(hashes[order], ~_U(0))
+        self.values = np.append(values[order], 0).astype(np.float32)
+        bits = max(1, len(hashes).bit_length())
+        self.shift = _U(64 - bits)
+        self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=_U) << self.shift).astype(
+            np.min_scalar_type(len(hashes)))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(whether each hash is there, its value)."""
+        at = self.starts[hashes >> self.shift].astype(np.int64)
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        return self.hashes[at] == hashes, self.values[at]
 
 
 @dataclass
 class KneserNey:
-    """Modified Kneser-Ney probabilities of n-grams, by order, in sorted arrays.
+    """Modified Kneser-Ney probabilities of n-grams by order, as bits (-log2).
 
-    levels has for each order the keys, their discounted probabilities, the
-    contexts and the weight that each context leaves to the next lower order.
+    levels has for each order, from the lowest, the bits of the n-grams seen and those
+    that an n-gram not seen costs after each context, besides its bits in the next lower order.
     """
 
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    levels: list[tuple[HashTable, HashTable]]
+    #: Bits of a symbol that was never seen.
+    unseen: float
     #: Median bits of each language and how far the band reaches below and above it for
     #: a text of one n-gram.
     bands: dict[str | None, tuple[float, float, float]] = field(default_factory=dict)
-    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
-    def of_counts(cls, keys: np.ndarray, n: np.ndarray) -> KneserNey:
-        """From the sorted keys of the highest order and their counts."""
-        levels = []
-        for order in range(ORDER, 0, -1):
+    def of_counts(cls, gram: list[np.ndarray], n: np.ndarray) -> KneserNey:
+        """From distinct n-grams of the highest order (half and symbols) and their counts."""
+        orders = []
+        symbols = len(np.unique(np.concatenate([np.unique(x) for x in gram[1:]]))) + 1
+        while len(gram) > 1:
             of = [max(1, int((n == i).sum())) for i in range(1, 5)]
             y = of[0] / (of[0] + 2 * of[1])
             cut = np.clip([i - (i + 1) * y * of[i] / of[i - 1] for i in (1, 2, 3)], 0.05, [0.95, 1.9, 2.9])
             less = cut[np.minimum(n, 3) - 1]
-            contexts, start = np.unique(keys >> SYMBOL_BITS, return_index=True)
-            total = np.add.reduceat(n, start) if len(n) else n
-            size = np.diff(np.append(start, len(keys)))
-            levels.append((keys, ((n - less) / np.repeat(total, size)).astype(np.float32), contexts,
-                           (np.add.reduceat(less, start) / total if len(n) else less).astype(np.float32)))
+            contexts, inside = np.unique(_hashes(gram[:-1]), return_inverse=True)
+            total = np.bincount(inside, n, len(contexts))
+            left = np.bincount(inside, less, len(contexts)) / total
             # a lower order counts in how many contexts an n-gram goes on, not how often
-            keys, n = np.unique(keys & (SYMBOLS ** (order - 1) - 1), return_counts=True)
-        return cls(levels[::-1])
-
-    def bits(self, unit: float | None = None) -> np.ndarray:
-        """-log2 of the probability of every possible n-gram of the highest order.
-
-        With ``unit``, in whole units that fit a byte.
-        """
-        kind = np.float16 if unit is None else np.uint8
-        lower = np.full(1, 1 / SYMBOLS, dtype=np.float32)
-        for order, (keys, own, contexts, left) in enumerate(self.levels, 1):
-            weight = np.ones(SYMBOLS ** (order - 1), dtype=np.float32)
-            weight[contexts] = left
-            out = np.empty(SYMBOLS ** order, dtype=kind if order == ORDER else np.float32)
-            step = min(len(out), 1 << 20)
-            for i in range(0, len(out), step):
-                part = np.repeat(weight[i // SYMBOLS: (i + step) // SYMBOLS], SYMBOLS) if order > 1 \
-                    else np.repeat(weight, SYMBOLS)
-                part *= np.resize(np.roll(lower, -(i % len(lower))), step)
-                a, b = np.searchsorted(keys, [i, i + step])
-                part[keys[a:b] - i] += own[a:b]
-                if order == ORDER:
-                    part = -np.log2(part) if unit is None else np.clip(np.rint(-np.log2(part) / unit), 0, 255)
-                out[i: i + step] = part
-            lower = out
-        return lower
-
-
-_TABLE: dict[str, np.ndarray] = {}
-
-
-def _table(model: KneserNey) -> np.ndarray:
-    """The model's table, made once in each Python worker."""
-    if model.name not in _TABLE:
-        _TABLE.clear()
-        _TABLE[model.name] = model.bits(BIT_STEP)
-    return _TABLE[model.name]
-
-
-def _mean_bits(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(mean bits a character, n-grams) of each text; NaN for texts shorter than an n-gram."""
-    symbols, offsets = _squeezed(*text_arrays(column))
-    if len(symbols) < ORDER:
-        return np.full(len(offsets) - 1, np.nan), np.zeros(len(offsets) - 1, dtype=np.int64)
-    ok = np.zeros(len(symbols), dtype=bool)
-    ok[: len(symbols) - ORDER + 1] = _inside(offsets)
-    cost = np.zeros(len(symbols), dtype=np.float32)
-    cost[: len(symbols) - ORDER + 1] = table[_codes(symbols)] * np.float32(BIT_STEP)
-    n = per_text(ok, offsets)
-    return np.where(n > 0, per_text(cost * ok, offsets) / np.maximum(n, 1), np.nan), n
+            _, first, lower, going_on = np.unique(_hashes([gram[0], *gram[2:]]), return_index=True,
+                                                  return_inverse=True, return_counts=True)
+            orders.append((_hashes(gram), (n - less) / total[inside], left[inside], lower, contexts, left))
+            gram, n = [gram[0][first], *(x[first] for x in gram[2:])], going_on
+        levels, below = [], np.full(len(n), 1 / symbols)
+        while orders:
+            hashes, own, weight, lower, contexts, left = orders.pop()
+            below = own + weight * below[lower]
+            levels.append((HashTable(hashes, -np.log2(below)), HashTable(contexts, -np.log2(left))))
+        return cls(levels, float(np.log2(symbols)))
+
+    def bits(self, gram: list[np.ndarray]) -> np.ndarray:
+        """-log2 of the probability of each n-gram's last symbol after the others."""
+        out, open_ = np.zeros(len(gram[0])), np.arange(len(gram[0]))
+        for seen, after in self.levels[::-1]:
+            found, bits = seen.find(_hashes(gram))
+            out[open_[found]] += bits[found]
+            open_, gram = open_[~found], [x[~found] for x in gram]
+            known, bits = after.find(_hashes(gram[:-1]))
+            out[open_[known]] += bits[known]
+            gram = [gram[0], *gram[2:]]
+        out[open_] += self.unseen
+        return out
+
+
+def _mean_bits(column: pa.Array, model: KneserNey) -> tuple[np.ndarray, np.ndarray]:
+    """(mean bits a character, n-grams) of each text by the counts of the other half; NaN for
+    texts shorter than an n-gram."""
+    gram, n = _ngrams(column)
+    bits = per_text(model.bits([gram[0] ^ _U(1), *gram[1:]]), np.append(0, np.cumsum(n)))
+    return np.where(n > 0, bits / np.maximum(n, 1), np.nan), n
 
 
 def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> KneserNey:
     """Count all texts, make the model and set a band for each language."""
     found = count_ngrams(docs, text).toArrow()
-    keys, n = (found.column(c).to_numpy() for c in ("key", "n"))
-    order = np.argsort(keys)
-    model = KneserNey.of_counts(keys[order], n[order])
+    head, tail, n = (found.column(c).to_numpy() for c in ("head", "tail", "n"))
+    point = (1 << _POINT) - 1
+    model = KneserNey.of_counts([
+        head >> 2 * _POINT, *((x >> i * _POINT & point).astype(np.int32) for x, i in (
+            (head, 1), (head, 0), (tail, 2), (tail, 1), (tail, 0)))], n)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(part: pa.RecordBatch) -> dict:
-        bits, n = _mean_bits(part.column(text), _table(sent.value))
+        bits, n = _mean_bits(part.column(text), sent.value)
         return {"bits": bits, "n": n}
 
     scored = saved(per_chunk(docs.select(text, F.col(language).alias("of")), text, "bits double, n bigint",
@@ -279,7 +322,7 @@ def judge(docs: DataFrame, model: KneserNey, text: str = "text", language: str =
     def look(part: pa.RecordBatch) -> dict:
         held = sent.value
         out = text_counts(part.column(text))
-        out["bits"], n = _mean_bits(part.column(text), _table(held))
+        out["bits"], n = _mean_bits(part.column(text), held)
         middle, below, above = np.array([held.bands.get(x, OPEN_BAND) for x in
                                          part.column(language).to_pylist()]).reshape(-1, 3).T
         off = (out["bits"] - middle) * np.sqrt(n)

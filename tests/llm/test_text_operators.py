@@ -99,12 +99,28 @@ def test_quality_counts_equal_plain_python(spark, tmp_path):
 
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
-    keys, n = np.unique(rng.integers(0, 1 << 25, 300_000) & 0x1FFFFF, return_counts=True)
-    chance = 2.0 ** -perplexity.KneserNey.of_counts(keys, n).bits().astype(np.float64)
-    sums = chance.reshape(-1, perplexity.SYMBOLS).sum(axis=1)
+    grams, n = np.unique(rng.integers(0, [2, 3, 30, 30, 30, 30], (300_000, 6)) ** 2, axis=0, return_counts=True)
+    model = perplexity.KneserNey.of_counts(list(grams.T), n)
+    contexts = rng.integers(0, [2, 4, 32, 32, 32], (20_000, 5)) ** 2
+    # the last of the 31 symbols stands for all that were never seen
+    every = [*np.repeat(contexts, 31, axis=0).T, np.tile(np.arange(31) ** 2, len(contexts))]
+    sums = (2.0 ** -model.bits(every)).reshape(-1, 31).sum(axis=1)
     assert np.abs(sums - 1).max() < 0.01
 
 
+@pytest.mark.parametrize("first", [0x430, 0x4E00])
+def test_random_letters_of_a_script_read_unlike_its_words(spark, first):
+    rng = random.Random(6)
+    letters = [chr(first + i) for i in range(30)]
+    known = ["".join(rng.choice(letters) for _ in range(6)) for _ in range(300)]
+    clean = [" ".join(rng.choice(known) for _ in range(200)) for _ in range(60)]
+    # made-up junk: the same letters in random order
+    junk = [" ".join("".join(rng.sample(letters, 6)) for _ in range(200)) for _ in range(6)]
+    docs = documents(spark, clean + junk).withColumn("lang", F.lit("xx"))
+    kept = {r.doc_id for r in perplexity.remove_low_quality(docs).collect()}
+    assert kept == set(range(60))
+
+
 def test_languages_of_unseen_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = languages.run_document_languages(spark, root).join(
