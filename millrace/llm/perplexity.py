@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus, saved, sheltered
 from millrace.llm.words import (
-    SPACED, RangeHash, Words, chunks, map_batches, mix, per_chunk, per_text, text_arrays,
+    SPACED, HashTable, RangeHash, Words, chunks, map_batches, mix, per_chunk, per_text, text_arrays,
 )
 
 ORDER = 5
@@ -156,28 +156,6 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.groupBy("head", "tail").agg(F.sum("n").alias("n"))
 
 
-class HashTable:
-    """Values by 64-bit hash in sorted arrays, with an index of where each prefix begins."""
-
-    def __init__(self, hashes: np.ndarray, values: np.ndarray) -> None:
-        order = np.argsort(hashes)
-        self.hashes = np.append(hashes[order], ~_U(0))
-        self.values = np.append(values[order], 0).astype(np.float32)
-        bits = max(1, len(hashes).bit_length())
-        self.shift = _U(64 - bits)
-        self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=_U) << self.shift).astype(
-            np.min_scalar_type(len(hashes)))
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(whether each hash is there, its value)."""
-        at = self.starts[hashes >> self.shift].astype(np.int64)
-        behind = np.flatnonzero(self.hashes[at] < hashes)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self.hashes[at[behind]] < hashes[behind]]
-        return self.hashes[at] == hashes, self.values[at]
-
-
 @dataclass
 class KneserNey:
     """Modified Kneser-Ney probabilities of n-grams by order, as bits (-log2).

@@ -3,7 +3,8 @@
 Two variable-order Markov models are learned, one from the URLs that rules allow
 and one from those they block. A URL without a rule is judged by the difference
 of its log-likelihoods under the two, divided by its length, against a threshold
-calibrated on labelled URLs that the models haven't seen.
+calibrated on labelled URLs that the models haven't seen. Every context has its own
+counts, so the models grow with the labelled URLs.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.store import read_corpus, saved
-from millrace.llm.words import chunks, map_batches, mix, per_chunk, per_text, text_arrays
+from millrace.llm.words import HashTable, chunks, map_batches, mix, per_chunk, per_text, text_arrays
 
 ORDER = 5
-#: Contexts and their next characters are counted by a hash of so many bits.
-HASH_BITS = 18
 SMOOTHING = 0.5
 #: One labelled URL in so many is kept from the models to calibrate the threshold.
 HELD_OUT = 5
 _BINS = 2000
+#: A task merges its counts when so many have come together.
+MERGE_KEYS = 1_000_000
 
 _U = np.uint64
 
@@ -56,65 +57,70 @@ def match_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _keys(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 0: hashes of each character's context, and of both together.
+def _keys(data: np.ndarray, offsets: np.ndarray, blocked: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from 0: keys of each character's context, and of both together.
 
-    A context ends at the start of its text.
+    A context ends at the start of its text. No two contexts of a verdict share a key.
     """
     place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     context = np.zeros(len(data), dtype=_U)
-    shift = _U(64 - HASH_BITS)
+    verdict = np.asarray(blocked).astype(_U) << _U(56)
     for order in range(ORDER + 1):
         if order:
             before = np.zeros(len(data), dtype=_U)
             before[order:] = data[:-order] if order < len(data) else before[order:]
             context = context * _U(257) + np.where(place >= order, before + _U(1), _U(0))
-        yield (mix(context + _U(order << 48)) >> shift).astype(np.int64), \
-            (mix(context * _U(257) + data + _U((order + 16) << 48)) >> shift).astype(np.int64)
+        yield mix(context + _U(order << 48) + verdict), \
+            mix(context * _U(257) + data + _U((order + 16) << 48) + verdict)
 
 
 @dataclass
 class UrlModel:
     """Counts of contexts and of their next characters by verdict, and the threshold."""
 
-    counts: np.ndarray
+    counts: HashTable
     threshold: float = 0.0
 
     def ratio(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Mean log-likelihood difference a character, above 0 for URLs like the allowed ones."""
         chance = np.full((2, len(data)), 1 / 256)
-        for order, (context, both) in enumerate(_keys(data, offsets)):
-            seen, then = self.counts[:, order, 0][:, context], self.counts[:, order, 1][:, both]
-            chance = (np.minimum(then, seen) + SMOOTHING * 4 * chance) / (seen + SMOOTHING * 4)
+        for blocked in (0, 1):
+            for keys in _keys(data, offsets, blocked):
+                seen, then = (np.where(*self.counts.find(k), 0) for k in keys)
+                chance[blocked] = (then + SMOOTHING * 4 * chance[blocked]) / (seen + SMOOTHING * 4)
         logs = np.log(chance[0]) - np.log(chance[1])
         return per_text(logs, offsets) / np.maximum(np.diff(offsets), 1)
 
 
-def _count(urls: DataFrame) -> np.ndarray:
-    """Counts over all of ``urls`` (url, allowed), added up by Spark."""
-    shape = (2, ORDER + 1, 2, 1 << HASH_BITS)
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their counts from several (keys, counts)."""
+    keys, n = (np.concatenate(x) for x in zip(*counts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.add.reduceat(n[order], starts) if len(n) else n
+
 
+def _count(urls: DataFrame) -> HashTable:
+    """Counts over all of ``urls`` (url, allowed), added up by Spark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(shape, dtype=np.int32)
+        held, waiting = [(np.zeros(0, _U), np.zeros(0, np.int64))], 0
         for batch in batches:
             for part in chunks(batch, "url"):
-                for verdict in (0, 1):
-                    own = part.filter(pa.array(part.column("allowed").to_numpy(zero_copy_only=False) == (verdict == 0)))
-                    data, offsets = text_arrays(own.column("url"))
-                    for order, keys in enumerate(_keys(data, offsets)):
-                        for kind in (0, 1):
-                            seen[verdict, order, kind] += np.bincount(
-                                keys[kind], minlength=1 << HASH_BITS).astype(np.int32)
-        flat = seen.ravel()
-        keys = np.flatnonzero(flat)
+                data, offsets = text_arrays(part.column("url"))
+                blocked = np.repeat(~part.column("allowed").to_numpy(zero_copy_only=False), np.diff(offsets))
+                for pair in _keys(data, offsets, blocked):
+                    held += [np.unique(keys, return_counts=True) for keys in pair]
+                    waiting += len(held[-1][0]) + len(held[-2][0])
+                if waiting > max(MERGE_KEYS, len(held[0][0])):
+                    held, waiting = [_summed(held)], 0
+        keys, n = _summed(held)
         for i in range(0, len(keys), 100_000):
-            own = keys[i: i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(flat[own].astype(np.int64))], names=["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[i: i + 100_000]) for x in (keys.view(np.int64), n)],
+                                             names=["key", "n"])
 
     found = map_batches(urls, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(int(np.prod(shape)), dtype=np.float32)
-    counts[found.column("key").to_numpy()] = found.column("n").to_numpy()
-    return counts.reshape(shape)
+    return HashTable(found.column("key").to_numpy().view(_U), found.column("n").to_numpy())
 
 
 def _scored(urls: DataFrame, model: UrlModel, keep: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from millrace.llm import urls
@@ -49,5 +50,19 @@ def test_model_separates_unseen_urls(spark):
     assert right >= 0.97 * len(unseen) > 100
 
 
+def test_model_grows_with_the_urls(spark):
+    rng = random.Random(2)
+    name = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    sections = [[name(6) for _ in range(1500)] for _ in range(2)]
+    rows = [(f"{name(20)}/{rng.choice(sections[allowed])}", bool(allowed)) for allowed in (0, 1) for _ in range(30_000)]
+    rng.shuffle(rows)
+    rows = spark.createDataFrame(pd.DataFrame(rows, columns=["url", "allowed"]))
+    seen = F.pmod(F.xxhash64("url"), F.lit(20)) > 0
+    model = urls.fit(rows.where(seen))
+    unseen = urls._scored(rows.where(~seen), model, ["allowed"]).collect()
+    right = sum((r.ratio >= model.threshold) == r.allowed for r in unseen) / len(unseen)
+    assert right >= 0.97, right
+
+
 def test_empty_table(spark):
     assert urls.filter_urls(pages(spark, []), urls.SITE_RULES).count() == 0
