@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.bits import RankedBits
 from millrace.llm.store import read_corpus
 from millrace.llm.words import SPACED, per_chunk, text_arrays
 
@@ -46,20 +47,14 @@ class WaveletMatrix:
         self.levels = []
         for bit in range(bits - 1, -1, -1):
             ones = (values >> bit & 1).astype(bool)
-            packed = np.zeros(len(ones) // 64 * 8 + 8, dtype=np.uint8)
-            packed[: (len(ones) + 7) // 8] = np.packbits(ones, bitorder="little")
-            blocks = packed.view(np.uint64)
-            before = np.zeros(len(blocks), dtype=np.int64)
-            np.cumsum(np.bitwise_count(blocks[:-1]), out=before[1:])
-            self.levels.append((bit, blocks, before, len(ones) - int(ones.sum())))
+            self.levels.append((bit, RankedBits.of(ones), len(ones) - int(ones.sum())))
             values = np.concatenate([values[~ones], values[ones]])
 
     def rank(self, value: int, ends: np.ndarray) -> np.ndarray:
         """How often ``value`` occurs before each position."""
         ends = np.append(ends, 0)
-        for bit, blocks, before, zeros in self.levels:
-            below = (np.uint64(1) << (ends & 63).astype(np.uint64)) - np.uint64(1)
-            ones = before[ends >> 6] + np.bitwise_count(blocks[ends >> 6] & below)
+        for bit, bitmap, zeros in self.levels:
+            ones = bitmap.rank(ends)
             ends = zeros + ones if value >> bit & 1 else ends - ones
         return ends[:-1] - ends[-1]
 
