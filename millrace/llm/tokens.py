@@ -16,6 +16,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -39,8 +40,25 @@ FILE_TOKENS = 1 << 24
 READ_TOKENS = 1 << 19
 #: Encoded pieces are remembered up to this length, and so many of them.
 PIECE_BYTES, PIECES = 64, 500_000
+
+#: Kinds of bytes by which texts are cut before they are encoded.
+OTHER, LETTER, DIGIT, MARK, QUOTE, BLANK = range(6)
+KINDS = np.array([
+    BLANK if chr(b) in " \t\n\v\f\r" else OTHER if not 32 < b < 127 else QUOTE if chr(b) == "'" else
+    LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else MARK for b in range(256)])
+#: Whether a new piece begins between two kinds; a quote may go on with letters, as in 's.
+BORDERS = np.array([[a != b and OTHER not in (a, b) and a != BLANK and {a, b} != {MARK, QUOTE}
+                     and (a, b) != (QUOTE, LETTER) for b in range(6)] for a in range(6)])
+#: Kinds that are neither white space nor unknown.
+SEEN = np.array([k in (LETTER, DIGIT, MARK, QUOTE) for k in range(6)])
 #: After a space, these bytes surely begin no white space.
-_PLAIN = np.array([b > 32 and b not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+PLAIN = np.array([b > 32 and b not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+#: Letters below this one are letters in every version of Unicode in use.
+LETTERS_END = "\u0530"
+#: The character that stands for each byte in the tokenizer's vocabulary: itself if it can be
+#: seen, else the next one from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SHOWN = dict(zip((b for b in range(256) if b not in VISIBLE), range(256, 512)))
 
 
 class Codes:
@@ -114,9 +132,9 @@ class TokenFile:
 class Encoder:
     """Token ids of many texts.
 
-    A tokenizer that splits texts into words before it looks for tokens always begins
-    one at a space followed by something else. Texts are cut there, and every distinct
-    piece is encoded once.
+    A tokenizer that splits texts into words before it looks for tokens always begins one at
+    certain places, for instance at a space followed by something else. Texts are cut
+    there, and every distinct piece is encoded once.
     """
 
     def __init__(self, model: str) -> None:
@@ -131,44 +149,69 @@ class Encoder:
         self.cuts = not described.get("normalizer") and first.get("type") == "ByteLevel" \
             and first.get("use_regex", True) and not first.get("add_prefix_space")
         self.special = [t["content"] for t in described.get("added_tokens", [])]
-        self.known: dict[str, list[int]] = {}
+        self._forget()
 
-    def _look_up(self, pieces: list[str]) -> list[list[int]]:
-        new = [p for p in pieces if p not in self.known]
-        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        out = [found[p] if p in found else self.known[p] for p in pieces]
-        if len(self.known) > PIECES:
-            self.known.clear()
-        self.known.update((p, ids) for p, ids in found.items() if len(p) <= PIECE_BYTES)
-        return out
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ends, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint32)
 
-    def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """(number of ids of each text, all ids); ``end`` follows each text, null ones too."""
-        data, offsets = text_arrays(column)
+    def _word(self, piece: str) -> list[int] | None:
+        """The ids of a space (or none) and letters, which need no further splitting."""
+        if self.cuts and piece.removeprefix(" ").isalpha() and max(piece) < LETTERS_END:
+            return [t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(SHOWN))]
+        return None
+
+    def _look_up(self, pieces: np.ndarray) -> np.ndarray:
+        """Number of each piece among the known ones, after encoding those that are new."""
+        if len(self.known) > PIECES:
+            self._forget()
+        numbers = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(numbers < 0)
+        new = pieces[unknown].tolist()
+        found = [self._word(p) for p in new]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(rest, self.tokenizer.encode_batch([new[i] for i in rest], add_special_tokens=False)):
+            found[i] = e.ids
+        numbers[unknown] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known.update(zip(new, numbers[unknown].tolist()))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        return numbers
+
+    def _bounds(self, column: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the pieces begin, and the end of the last."""
         cut = np.zeros(len(data) + 1, dtype=bool)
-        if self.cuts:
-            cut[:-2] = (data[:-1] == 32) & _PLAIN[data[1:]]
+        if self.cuts and len(data):
+            # The last space before something else goes with it, other white space doesn't.
+            cut[:-2] = (data[:-1] == 32) & PLAIN[data[1:]]
             cut[np.maximum(offsets - 1, 0)] = False
+            kind = KINDS[data]
+            cut[1:-1] |= BORDERS[kind[:-1], kind[1:]]
+            feed = np.flatnonzero(data[1:-1] == 10) + 1
+            cut[feed + 1] |= SEEN[kind[feed - 1]] & SEEN[kind[feed + 1]]
             for mark in self.special:
                 for i in np.flatnonzero(pc.match_substring(column, mark).fill_null(False)):
                     cut[offsets[i]: offsets[i + 1]] = False
         cut[offsets] = True
-        bounds = np.flatnonzero(cut)
+        return np.flatnonzero(cut)
+
+    def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each text, all ids); ``end`` follows each text, null ones too."""
+        data, offsets = text_arrays(column)
+        bounds = self._bounds(column, data, offsets)
         pieces = pa.LargeStringArray.from_buffers(
             len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-        ids = self._look_up(pieces.dictionary.to_pylist())
-        sizes = np.array([len(i) for i in ids], dtype=np.int64)
-        flat = np.array([x for i in ids for x in i], dtype=np.uint32)
-        which = pieces.indices.to_numpy()
-        counts = sizes[which]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        skip = np.cumsum(sizes)[which] - ends
-        own = np.append(0, ends)[np.searchsorted(bounds, offsets)]
-        out = np.full(total + len(column), end, dtype=np.uint32)
-        places = np.arange(total)
-        out[places + np.repeat(np.arange(len(column)), np.diff(own))] = flat[places + np.repeat(skip, counts)]
-        return np.diff(own) + 1, out
+        which = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))[pieces.indices.to_numpy()]
+        starts = self.ends[which]
+        sizes = self.ends[which + 1] - starts
+        ends = np.append(0, np.cumsum(sizes))
+        counts = np.diff(ends[np.searchsorted(bounds, offsets)])
+        places = np.arange(ends[-1])
+        out = np.full(len(places) + len(column), end, dtype=np.uint32)
+        out[places + np.repeat(np.arange(len(column)), counts)] = self.ids[
+            places + np.repeat(starts - ends[:-1], sizes)]
+        return counts + 1, out
 
 
 @lru_cache(maxsize=2)

@@ -33,8 +33,8 @@ def test_codes_give_any_number():
 def test_pieces_change_no_token(plain):
     rng = random.Random(8)
     marks = [" ", "  ", "\n", "\t", " ", "　", " ", "\x85", "\x1c", "\x00", "a", "don't", "'s", "é",
-             "日本", "😀", "12", ",", "...", "<|endoftext|>", "word", "x́"]
-    texts = ["".join(rng.choices(marks, k=rng.randrange(12))) for _ in range(3000)] + [None, "", " "]
+             "日本", "😀", "12", ",", "...", "<|endoftext|>", "word", "x́", "'", "\n", " ", "-", "S", "ж", "\r"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(12))) for _ in range(20_000)] + [None, "", " "]
     encoder = tokens.Encoder(open(MODEL).read())
     for low in range(0, len(texts), 700):
         part = texts[low: low + 700]
