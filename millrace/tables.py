@@ -68,6 +68,18 @@ SCHEMAS: dict[str, str] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Tables that reach the warehouse through jobs of their own: public case reports and
+# the record of what each job has read and written.
+JOB_SCHEMAS: dict[str, str] = {
+    "case_reports": (
+        "report_id bigint, country_code string, district_id bigint, date date, cases bigint, "
+        "deaths bigint"),
+    "country_codes": "country_code string, country string, continent string",
+    "table_writes": (
+        "write_id bigint, job string, source_table string, target_table string, "
+        "written_at timestamp"),
+}
+
 
 def column_types(name: str) -> list[tuple[str, str]]:
     """(column, type text) of a data set table in order (no Spark session needed)."""
@@ -91,7 +103,7 @@ def column_names(name: str) -> list[str]:
 
 def schema_of(name: str) -> T.StructType:
     """The declared StructType of a data set table."""
-    return T._parse_datatype_string(SCHEMAS[name])
+    return T._parse_datatype_string((SCHEMAS | JOB_SCHEMAS)[name])
 
 
 def table_path(root: str, name: str) -> str:

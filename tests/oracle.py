@@ -9,13 +9,13 @@ import math
 import duckdb
 import pandas as pd
 
-from millrace.tables import TABLE_NAMES
+from millrace.tables import JOB_SCHEMAS, TABLE_NAMES
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *JOB_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -46,16 +46,16 @@ def test_daily_clean_replaces_the_whole_day(spark, tmp_path):
 def test_crawl_drops_only_its_own_tables(spark, tmp_path):
     for name in ("country-codes", "sales"):
         rows(spark, 3).withColumn("day", F.col("v") % 2).write.partitionBy("day").parquet(f"{tmp_path}/lake/{name}")
-    crawl_register(spark, f"{tmp_path}/lake", "crawl_unit")
-    spark.sql("CREATE TABLE crawl_unit.foreign_table USING parquet AS SELECT 1 AS x")
-    parts = spark.sql("SHOW PARTITIONS crawl_unit.country_codes")
-    assert parts.count() == 2 and spark.table("crawl_unit.sales").count() == 3
+    crawl_register(spark, f"{tmp_path}/lake", "crawl_owners")
+    spark.sql("CREATE TABLE crawl_owners.foreign_table USING parquet AS SELECT 1 AS x")
+    parts = spark.sql("SHOW PARTITIONS crawl_owners.country_codes")
+    assert parts.count() == 2 and spark.table("crawl_owners.sales").count() == 3
     rows(spark, 3).write.parquet(f"{tmp_path}/other/only")
-    crawl_register(spark, f"{tmp_path}/other", "crawl_unit")
+    crawl_register(spark, f"{tmp_path}/other", "crawl_owners")
     (tmp_path / "lake/sales").rename(tmp_path / "moved")
-    got = crawl_register(spark, f"{tmp_path}/lake", "crawl_unit")
+    got = crawl_register(spark, f"{tmp_path}/lake", "crawl_owners")
     assert {r.table_name: r.action for r in got.collect()} == {"country_codes": "unchanged", "sales": "dropped"}
-    assert {t.name for t in spark.catalog.listTables("crawl_unit")} == {"country_codes", "foreign_table", "only"}
+    assert {t.name for t in spark.catalog.listTables("crawl_owners")} == {"country_codes", "foreign_table", "only"}
 
 
 def test_bodies_and_ids(spark):
