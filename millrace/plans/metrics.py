@@ -53,6 +53,37 @@ def alarm_runs(averages: DataFrame, thresholds: dict[str, float] = THRESHOLDS,
                         "avg_value", "run_length"))
 
 
+def alarm_incidents(averages: DataFrame, thresholds: dict[str, float] = THRESHOLDS,
+                    periods: int = 3, seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """Longest runs of at least ``periods`` adjacent periods above their metric's threshold.
+
+    An incident opens when the last period that it takes for an alarm ends.
+    """
+    above = averages.filter(F.col("avg_value") > threshold_of(F.col("metric_name"), thresholds))
+    runs = consecutive_runs(above, list(SERIES), "period")
+    first = F.col("period") - F.col("run_length")
+    found = runs.groupBy(*SERIES, first.alias("before")).agg(
+        F.max("run_length").alias("periods"), F.max("avg_value").alias("peak_avg"))
+
+    def end(period: Column) -> Column:
+        return F.timestamp_seconds((period + 1) * seconds)
+
+    return found.filter(F.col("periods") >= periods).select(
+        *SERIES, end(F.col("before") + periods).alias("opened_at"),
+        end(F.col("before") + F.col("periods")).alias("ended_at"), "periods", "peak_avg")
+
+
+METRIC_INCIDENTS_SQL = """
+WITH p AS (SELECT cluster_id, metric_name, epoch_us(ts) // 300000000 AS idx, avg(value) AS a
+           FROM metric_points WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+q AS (SELECT *, idx - row_number() OVER (PARTITION BY cluster_id, metric_name ORDER BY idx) AS run
+      FROM p WHERE metric_name = 'CPUUtilization' AND a > 95 OR metric_name = 'PercentageDiskSpaceUsed' AND a > 85)
+SELECT cluster_id, metric_name, make_timestamp((min(idx) + 3) * 300000000) AS opened_at,
+       make_timestamp((max(idx) + 1) * 300000000) AS ended_at, count(*)::INTEGER AS periods, max(a) AS peak_avg
+FROM q GROUP BY cluster_id, metric_name, run HAVING count(*) >= 3
+"""
+
+
 def metric_alarm_threshold(points: DataFrame, thresholds: dict[str, float] = THRESHOLDS,
                            periods: int = 3, seconds: int = PERIOD_SECONDS) -> DataFrame:
     """Alarm periods of the three-period rule over a batch of metric points."""

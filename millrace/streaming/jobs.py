@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from millrace.functions.columns import epoch_micros
-from millrace.operators.latest import latest_per_key
 from millrace.plans.channels import LATEST_CHANNEL_ORDER
-from millrace.plans.metrics import PERIOD_SECONDS, THRESHOLDS
-from millrace.streaming.alarm_state import OUTPUT_SCHEMA, STATE_SCHEMA, make_alarm_fn
+from millrace.plans.metrics import PERIOD_SECONDS, THRESHOLDS, period_index, threshold_of
+from millrace.sinks.merge import merge_by_key, read_merged
 from millrace.tables import schema_of
 
 
@@ -40,6 +37,25 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return q
 
 
+def open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """What a stateful stream holds after its last batch: key, value and partition_id.
+
+    This finishes a stream at the end of its input: results that the watermark still keeps
+    back are read from the state store instead of waiting for later data. None if the
+    stream has had no batch yet.
+    """
+    batches = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
+    return spark.read.format("statestore").load(checkpoint) if batches.take(1) else None
+
+
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows of each partition folder brought together, so that a batch adds few files to it.
+
+    A folder that gets a large part of the batch is split into several tasks.
+    """
+    return rows.hint("rebalance", *keys)
+
+
 def video_stats_clean_stream(spark: SparkSession, landing: str, out: str,
                              checkpoint: str) -> StreamingQuery:
     """Copy new raw video records into clean Parquet partitioned by mid and year.
@@ -49,7 +65,8 @@ def video_stats_clean_stream(spark: SparkSession, landing: str, out: str,
     files writes nothing.
     """
     src = stream_source(spark, landing, schema_of("video_crawls"))
-    writer = src.writeStream.format("parquet").option("path", out).partitionBy("mid", "year")
+    writer = clustered(src, "mid", "year").writeStream.format("parquet").option(
+        "path", out).partitionBy("mid", "year")
     return run_available(writer, checkpoint)
 
 
@@ -66,7 +83,7 @@ def crawl_record_landing(spark: SparkSession, source: str, out: str,
     src = stream_source(spark, source, schema_of("video_crawls"))
     landed = src.withColumn("dt", F.substring("crawl_date", 1, 10)).withColumn(
         "hr", F.substring("crawl_date", 12, 2).try_cast("int"))
-    writer = landed.writeStream.format("json").option("path", out).partitionBy("dt", "hr")
+    writer = clustered(landed, "dt", "hr").writeStream.format("json").option("path", out).partitionBy("dt", "hr")
     return run_available(writer, checkpoint)
 
 
@@ -75,6 +92,7 @@ def read_landed_records(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(schema).json(out)
 
 
+CHANNEL_STATE = ("crawl_date", "follower", "following", "video_counts")
 DEDUP_COLUMNS = ("mid", "crawl_date", "follower", "following", "video_counts")
 
 
@@ -96,28 +114,29 @@ def channel_latest_stream(spark: SparkSession, landing: str, out: str,
 
     The state holds one best row per channel (max by crawl_date, follower,
     video_counts), so an older row arriving late never replaces a newer one.
-    Each micro-batch writes its changed channels to its own folder, replaced if
-    the batch is replayed after a failure; readers take the best row per channel.
+    Each micro-batch merges its changed channels into a keyed table, which always has one row
+    per channel; a batch that is replayed after a failure changes nothing.
     """
-    cols = ["crawl_date", "follower", "following", "video_counts"]
     src = stream_source(spark, landing, schema_of("channel_crawls"))
     order = F.struct(*[F.col(c) for c in LATEST_CHANNEL_ORDER], F.col("following"))
-    best = src.groupBy("mid").agg(F.max_by(F.struct(*cols), order).alias("r"))
-    rows = best.select("mid", *[F.col(f"r.{c}").alias(c) for c in cols])
+    best = src.groupBy("mid").agg(F.max_by(F.struct(*CHANNEL_STATE), order).alias("r"))
+    rows = best.select("mid", *[F.col(f"r.{c}").alias(c) for c in CHANNEL_STATE])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(batch.sparkSession, batch, f"{out}/latest", ["mid"],
+                     [*LATEST_CHANNEL_ORDER, "following"], f"{out}/staging")
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(write)
+    writer = rows.writeStream.outputMode("update").foreachBatch(merge)
     return run_available(writer, checkpoint)
 
 
 def read_channel_latest(spark: SparkSession, out: str) -> DataFrame:
-    schema = "mid string, crawl_date string, follower bigint, following bigint, video_counts bigint, batch bigint"
-    updates = spark.read.schema(schema).parquet(out)
-    latest = latest_per_key(updates, ["mid"], [*LATEST_CHANNEL_ORDER, "following"],
-                            ["crawl_date", "follower", "following", "video_counts"])
-    return latest.select("mid", "crawl_date", "follower", "following", "video_counts")
+    schema = T._parse_datatype_string(
+        "mid string, crawl_date string, follower bigint, following bigint, video_counts bigint")
+    return read_merged(spark, f"{out}/latest", schema)
+
+
+SAMPLE = "cluster_id string, metric_name string, ts timestamp, value double, unit string, received_at timestamp"
 
 
 def metric_dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -138,27 +157,53 @@ def metric_dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     return run_available(writer, checkpoint)
 
 
-def metric_alarm_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        thresholds: dict[str, float] = THRESHOLDS, periods: int = 3,
-                        period_seconds: int = PERIOD_SECONDS,
-                        lateness: str = "7 hours") -> StreamingQuery:
-    """The three-period alarm rule as samples arrive, each alarm emitted once.
+def read_samples(spark: SparkSession, out: str, finished: str | None = None) -> DataFrame:
+    """The samples kept so far; with the checkpoint of a ``finished`` stream, all of them."""
+    rows = spark.read.schema(SAMPLE).parquet(out)
+    held = open_state(spark, finished) if finished else None
+    return rows if held is None else rows.unionByName(held.select("key.*", "value.valueWithExtremumOrdering.*"))
 
-    State is one small record per series (open periods and the current run);
-    periods close when the event-time watermark passes their end.
+
+HIGH_PERIOD = "cluster_id string, metric_name string, period bigint, avg_value double"
+
+
+def high_period_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                       thresholds: dict[str, float] = THRESHOLDS, seconds: int = PERIOD_SECONDS,
+                       lateness: str = "7 hours") -> StreamingQuery:
+    """Periods whose average is above their metric's threshold, each appended once it is final.
+
+    Tasks sum their samples per period before the shuffle, and the state holds one sum and one
+    count for each period that the watermark hasn't passed.
     """
     src = stream_source(spark, landing, schema_of("metric_points"))
-    watched = (src.filter(F.col("metric_name").isin(list(thresholds)))
-                  .withWatermark("ts", lateness)
-                  .select("cluster_id", "metric_name", "ts",
-                          epoch_micros("ts").alias("micros"), "value"))
-    alarms = watched.groupBy("cluster_id", "metric_name").applyInPandasWithState(
-        make_alarm_fn(dict(thresholds), period_seconds, periods), OUTPUT_SCHEMA, STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
-    writer = alarms.writeStream.outputMode("append").format("parquet").option("path", out)
+    watched = src.filter(F.col("metric_name").isin(list(thresholds))).withWatermark("ts", lateness)
+    sums = watched.groupBy("cluster_id", "metric_name", F.window("ts", f"{seconds} seconds")).agg(
+        F.sum("value").alias("sum"), F.count("value").alias("count"))
+    writer = _high(sums, F.col("window.start"), thresholds, seconds).writeStream.outputMode(
+        "append").format("parquet").option("path", out)
     return run_available(writer, checkpoint)
 
 
+def _high(sums: DataFrame, start: Column, thresholds: dict[str, float], seconds: int) -> DataFrame:
+    average = F.when(F.col("count") > 0, F.col("sum") / F.col("count"))
+    return sums.select("cluster_id", "metric_name", period_index(start, seconds).alias("period"),
+                       average.alias("avg_value")).filter(
+        F.col("avg_value") > threshold_of(F.col("metric_name"), thresholds))
+
+
+def read_high_periods(spark: SparkSession, out: str, finished: str | None = None,
+                      thresholds: dict[str, float] = THRESHOLDS, seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """The high periods so far; with the checkpoint of a ``finished`` stream, also those not final yet.
+
+    ``metrics.alarm_runs`` and ``metrics.alarm_incidents`` turn them into alarms. Without
+    ``finished``, later runs only add alarms and never take one back.
+    """
+    rows = spark.read.schema(HIGH_PERIOD).parquet(out)
+    held = open_state(spark, finished) if finished else None
+    return rows if held is None else rows.unionByName(_high(
+        held.select("key.*", "value.*"), F.col("window.start"), thresholds, seconds))
+
+
 def payload_emit_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         partitions: int | None = None) -> StreamingQuery:
     """Re-emit raw API payloads as JSON lines keyed by request key, exactly once.
