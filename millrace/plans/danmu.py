@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +12,10 @@ from millrace.functions.markup import (
     comment_count, comment_fields, comment_texts, decode_entities, markup_text,
 )
 from millrace.functions.text import trim_white
-from millrace.operators.latest import latest_per_key
+from millrace.operators.latest import latest_per_key, top_k_per_key
 from millrace.session import job_dir, prepare
+from millrace.sinks.objects import with_objects
 from millrace.tables import read_table
-from millrace.sinks.files import text_per_key
 
 
 def danmu_markup_clean(docs: DataFrame) -> DataFrame:
@@ -32,10 +35,13 @@ FROM danmu_xml
 """
 
 
-def latest_fetch(docs: DataFrame, keys) -> DataFrame:
-    """Latest fetch per key: greatest fetched_at, ties by greater fetch_id."""
-    cols = [c for c in docs.columns if c not in keys]
-    return latest_per_key(docs, list(keys), ["fetched_at", "fetch_id"], cols)
+def latest_fetch(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Latest fetch per key: greatest fetched_at, ties by greater fetch_id.
+
+    The fetch is picked on narrow columns, so of each document only the latest is looked at.
+    """
+    last = docs.groupBy(*keys).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("last"))
+    return docs.join(last.select("last.fetch_id"), "fetch_id", "left_semi")
 
 
 def danmu_text_per_video(docs: DataFrame) -> DataFrame:
@@ -46,20 +52,58 @@ def danmu_text_per_video(docs: DataFrame) -> DataFrame:
 
 
 def danmu_density_per_minute(docs: DataFrame) -> DataFrame:
-    """Per video (latest fetch), comments per minute of playback.
-
-    Each document is reduced inside its task to (minute, count) pairs, so only
-    these small summaries are shuffled to pick the latest fetch, never the markup.
-    """
+    """Per video (latest fetch), comments per minute of playback."""
     minutes = F.transform(comment_fields("xml"), lambda p: F.floor(
         F.split(p, ",").getItem(0).try_cast("double") / 60).cast("int"))
-    valid = F.filter(minutes, lambda m: m.isNotNull())
-    per_doc = docs.select("bv", "fetched_at", "fetch_id", F.sort_array(valid).alias("minutes"))
-    latest = latest_per_key(per_doc, ["bv"], ["fetched_at", "fetch_id"], ["minutes"])
-    return (latest.select("bv", F.explode("minutes").alias("minute"))
+    return (latest_fetch(docs, ["bv"]).select("bv", F.explode(minutes).alias("minute"))
+                  .filter(F.col("minute").isNotNull())
                   .groupBy("bv", "minute").agg(F.count(F.lit(1)).alias("comments")))
 
 
+# Two Chinese characters side by side (overlapping pairs too), or a run of letters and digits.
+PAIRS, RUNS = "(?=([\u4e00-\u9fff]{2}))", "([a-z0-9]{2,})"
+
+
+def channel_keywords(docs: DataFrame, top: int = 10) -> DataFrame:
+    """The terms by which each channel's comments differ most from those of other channels.
+
+    A term's score is its number of occurrences in the latest comments of the channel's videos,
+    times the logarithm of the share of channels that don't need it: all channels by those
+    with the term. Terms of all channels score 0 and are left out.
+    """
+    texts = latest_fetch(docs, ["bv"]).select("mid", F.explode(comment_texts("xml")).alias("text"))
+    text = F.translate(decode_entities("text"), string.ascii_uppercase, string.ascii_lowercase)
+    terms = F.concat(*(F.regexp_extract_all(text, F.lit(p), 1) for p in (PAIRS, RUNS)))
+    counts = texts.select("mid", F.explode(terms).alias("term")).groupBy("mid", "term").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("channels"))
+    everyone = counts.agg(F.count_distinct("mid").alias("n")).scalar()
+    score = F.round(F.col("occurrences") * F.ln(everyone / F.col("channels")), 6)
+    scored = counts.join(spread, "term").withColumn("score", score).filter("score > 0")
+    ranked = top_k_per_key(scored, ["mid"], [F.desc("score"), F.asc("term")], top)
+    return ranked.select("mid", F.col("rank").cast("int").alias("rank"), "term", "occurrences", "channels", "score")
+
+
+CHANNEL_KEYWORDS_SQL = r"""
+WITH d AS (SELECT mid, xml FROM danmu_xml
+           QUALIFY row_number() OVER (PARTITION BY bv ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+e AS (SELECT mid, unnest(regexp_extract_all(xml, '<d p="([^"]*)">(.*?)</d>', 2, 's')) AS raw FROM d),
+c AS (SELECT mid, translate(replace(replace(replace(replace(replace(raw, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
+             '&apos;', chr(39)), '&amp;', '&'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM e),
+t AS (SELECT mid, unnest(regexp_extract_all(text, '[a-z0-9]{2,}')) AS term FROM c
+      UNION ALL SELECT mid, term FROM (SELECT mid, unnest(list_transform(range(1, length(text)),
+                lambda i: substring(text, i, 2))) AS term FROM c)
+      WHERE regexp_full_match(term, '[\x{4e00}-\x{9fff}]{2}')),
+n AS (SELECT mid, term, count(*) AS occurrences FROM t GROUP BY 1, 2),
+s AS (SELECT *, count(*) OVER (PARTITION BY term) AS channels, (SELECT count(DISTINCT mid) FROM n) AS everyone FROM n),
+r AS (SELECT *, round(occurrences * ln(everyone / channels), 6) AS score FROM s)
+SELECT mid, (row_number() OVER (PARTITION BY mid ORDER BY score DESC, term))::INTEGER AS rank, term,
+       occurrences::BIGINT AS occurrences, channels::BIGINT AS channels, score
+FROM r WHERE score > 0
+QUALIFY row_number() OVER (PARTITION BY mid ORDER BY score DESC, term) <= 10
+"""
+
+
 DANMU_DENSITY_PER_MINUTE_SQL = r"""
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY bv ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM danmu_xml),
 e AS (SELECT bv, unnest(regexp_extract_all(xml, '<d p="([^"]*)">(.*?)</d>', 1)) AS p FROM r WHERE rn = 1)
@@ -138,13 +182,14 @@ def run_danmu_markup_clean(spark: SparkSession, root: str) -> DataFrame:
 def run_danmu_text_per_video(spark: SparkSession, root: str,
                              work: str | None = None) -> DataFrame:
     """Write one text object per (mid, bv) and return the rows written."""
+    out = job_dir(spark, "danmu_text", work)
     rows = danmu_text_per_video(_docs(spark, root))
-    out = job_dir(spark, "danmu_text", work) + "/text"
-    # The text writer ends every value with a newline; the cleaned text already
-    # ends with one, so it is dropped once to keep the object equal to the text.
-    body = rows.withColumn("text", F.regexp_replace("text", r"\n\z", ""))
-    text_per_key(body, out, ["mid", "bv"], "text")
-    return rows
+    with_objects(rows, f"{out}/text", ["mid", "bv"], "text").write.parquet(f"{out}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows")
+
+
+def run_channel_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return channel_keywords(_docs(spark, root))
 
 
 def run_danmu_density_per_minute(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,6 @@ VIEW_BODY = (
     "pubdate bigint, cid bigint, owner struct<mid string, name string>, "
     "stat struct<aid bigint, view bigint, danmaku bigint, reply bigint, favorite bigint, "
     "coin bigint, share bigint, like bigint, dislike bigint>>")
-VIEW_OWNER_ID = "data struct<owner struct<mid bigint>>"
 ARC_BODY = (
     "code bigint, data struct<list struct<tlist map<string, struct<tid bigint, count bigint, "
     "name string>>, vlist array<struct<bvid string, created bigint, title string>>>, "
@@ -29,20 +28,19 @@ ARC_BODY = (
 RELATION_BODY = (
     "code bigint, data struct<mid string, following bigint, whisper bigint, black bigint, "
     "follower bigint>")
-RELATION_ID = "data struct<mid bigint>"
 
 
-def id_text(as_text: Column, as_integer: Column) -> Column:
-    """An id sent either as a JSON string or as a JSON integer, as text.
+def id_text(body: str | Column, path: str) -> Column:
+    """An id that a body holds at ``path`` as a JSON string or as an integer, as text.
 
-    ``as_text`` is the member read as a string (raw text for numbers),
-    ``as_integer`` the member read as bigint (null for strings): integers give
-    their decimal digits, strings stay unchanged. Booleans, fractions, lists and
-    objects are no ids and give null.
+    Strings stay unchanged, whatever they look like; integers give their decimal digits without
+    sign. Booleans, fractions, lists and objects are no ids and give null.
     """
-    other = as_text.rlike(r"^(true|false|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|[\[{](?s:.*))$")
-    text = F.when(~other | as_text.rlike("^[0-9]+$"), as_text)
-    return F.coalesce(as_integer.cast("string"), text)
+    value = F.try_variant_get(F.try_parse_json(body), path, "variant")
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    # Integers beyond a bigint are decimals of 19 digits or more.
+    integer = kind.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+    return F.when(kind == "STRING", text).when(integer, F.ltrim(text, F.lit("-")))
 
 
 def with_status(payloads: DataFrame) -> DataFrame:
@@ -81,6 +79,13 @@ FROM s GROUP BY endpoint, day
 """
 
 
+def _id_sql(path: str) -> str:
+    """An id at ``path`` of a body: strings unchanged, integers without sign."""
+    return f"""CASE WHEN json_type(body, '{path}') = 'VARCHAR' THEN json_extract_string(body, '{path}')
+            WHEN json_type(body, '{path}') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+            THEN ltrim(json_extract_string(body, '{path}'), '-') END"""
+
+
 def flatten_view_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flat video records from 'view' bodies, and the quarantined rest.
 
@@ -91,13 +96,10 @@ def flatten_view_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
                        .select("payload_id", F.col("status").alias("reason")))
     good = views.filter(F.col("status") == "good")
     b = F.from_json("body", VIEW_BODY)
-    owner_id = F.from_json("body", VIEW_OWNER_ID)
-    parsed = good.select("payload_id", "fetched_at", b.alias("b"), owner_id.alias("o"))
+    parsed = good.select("payload_id", "fetched_at", b.alias("b"), id_text("body", "$.data.owner.mid").alias("mid"))
     d = F.col("b.data")
     records = parsed.select(
-        "payload_id",
-        id_text(d["owner"]["mid"], F.col("o.data.owner.mid")).alias("mid"),
-        d["owner"]["name"].alias("owner"), d["title"].alias("title"), d["bvid"].alias("bv"),
+        "payload_id", "mid", d["owner"]["name"].alias("owner"), d["title"].alias("title"), d["bvid"].alias("bv"),
         F.from_unixtime(d["pubdate"], CRAWL_FORMAT).alias("created_date"),
         to_crawl_text("fetched_at").alias("crawl_date"),
         d["duration"].alias("duration"), d["stat"]["view"].alias("views"),
@@ -110,8 +112,7 @@ def flatten_view_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 VIDEO_PAYLOAD_FLATTEN_SQL = f"""
 WITH s AS (SELECT *, {PAYLOAD_STATUS_SQL} AS status FROM api_payloads WHERE endpoint = 'view')
 SELECT payload_id,
-       coalesce(CAST(TRY_CAST(json_extract(body, '$.data.owner.mid') AS BIGINT) AS VARCHAR),
-                json_extract_string(body, '$.data.owner.mid')) AS mid,
+       {_id_sql('$.data.owner.mid')} AS mid,
        json_extract_string(body, '$.data.owner.name') AS owner,
        json_extract_string(body, '$.data.title') AS title,
        json_extract_string(body, '$.data.bvid') AS bv,
@@ -160,8 +161,7 @@ def relation_mid_resolve(payloads: DataFrame) -> DataFrame:
     good = with_status(payloads.filter(F.col("endpoint") == "relation_stat"))
     good = good.filter(F.col("status") == "good")
     rel = F.from_json("body", RELATION_BODY)["data"]
-    as_int = F.from_json("body", RELATION_ID)["data"]["mid"]
-    body_mid = id_text(rel["mid"], as_int)
+    body_mid = id_text("body", "$.data.mid")
     return good.select("payload_id", "request_key", body_mid.alias("body_mid"),
                        rel["follower"].alias("follower"),
                        (body_mid == F.col("request_key")).alias("matches"))
@@ -170,8 +170,7 @@ def relation_mid_resolve(payloads: DataFrame) -> DataFrame:
 RELATION_MID_RESOLVE_SQL = f"""
 WITH s AS (SELECT *, {PAYLOAD_STATUS_SQL} AS status FROM api_payloads WHERE endpoint = 'relation_stat'),
 g AS (SELECT payload_id, request_key,
-        coalesce(CAST(TRY_CAST(json_extract(body, '$.data.mid') AS BIGINT) AS VARCHAR),
-                 json_extract_string(body, '$.data.mid')) AS body_mid,
+        {_id_sql('$.data.mid')} AS body_mid,
         TRY_CAST(json_extract(body, '$.data.follower') AS BIGINT) AS follower
       FROM s WHERE status = 'good')
 SELECT payload_id, request_key, body_mid, follower, body_mid = request_key AS matches FROM g

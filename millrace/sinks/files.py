@@ -56,9 +56,3 @@ def _writers(df: DataFrame) -> int:
     cost of such writes is in the files, not in the bytes.
     """
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def text_per_key(df: DataFrame, path: str, keys: Sequence[str], value: str) -> None:
-    """One text object per key combination, in folders key1=.../key2=.../."""
-    (df.select(*keys, value).repartition(_writers(df), *keys)
-       .write.mode("overwrite").partitionBy(*keys).text(path))

@@ -3,6 +3,7 @@
 import pytest
 
 from millrace.plans import channels as ch
+from millrace.plans import dashboard as da
 from millrace.plans import videos as vi
 from tests.oracle import assert_same
 
@@ -19,6 +20,7 @@ CASES = [
     (vi.run_video_daily_view_gain, vi.VIDEO_DAILY_VIEW_GAIN_SQL),
     (vi.run_channel_upload_calendar, vi.CHANNEL_UPLOAD_CALENDAR_SQL),
     (vi.run_video_counter_regressions, vi.VIDEO_COUNTER_REGRESSIONS_SQL),
+    (da.run_channel_dashboard, da.CHANNEL_DASHBOARD_SQL),
     (vi.run_hot_key_skew_profile, vi.HOT_KEY_SKEW_PROFILE_SQL),
 ]
 
@@ -48,3 +50,20 @@ MORE = [
 def test_more_against_sql(spark, request, folder, run, sql):
     root = request.getfixturevalue(folder)
     assert_same(run(spark, root), root, sql)
+
+
+def test_dashboard_carries_values_over_days_without_a_crawl(spark):
+    def at(day, hour=0):
+        return f"2026-03-0{day} {hour:02}:00:00"
+
+    crawls = spark.createDataFrame(
+        [("1", 10, at(2)), ("1", None, at(4)), ("1", 7, at(2, 5)), ("2", None, at(3)), ("9", 1, "no time")],
+        "mid string, follower bigint, crawl_date string")
+    videos = spark.createDataFrame(
+        [("3", "x", 5, at(1)), ("1", "x", 9, at(4)), ("1", "x", 8, at(4)), ("1", "y", None, at(2)), ("1", "z", 3, at(3)),
+         ("1", "z", 2, at(6)), ("1", "z", 2, at(6))], "mid string, bv string, views bigint, crawl_date string")
+    got = [(r.mid, r.day.day, r.follower, r.videos, r.views) for r in
+           da.channel_dashboard(crawls, videos).orderBy("mid", "day").collect()]
+    assert got == [("1", 2, 7, 2, 5), ("1", 3, 7, 3, 8), ("1", 4, 7, 3, 12), ("1", 6, 7, 3, 11),
+                   ("2", 3, None, 0, None), ("2", 4, None, 0, None), ("2", 6, None, 0, None),
+                   *(("3", d, None, 0, None) for d in (1, 2, 3, 4, 6))]

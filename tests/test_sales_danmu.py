@@ -1,5 +1,7 @@
 """Sales, returns and comment markup reports against independent SQL."""
 
+import datetime as dt
+
 import pytest
 
 from millrace.plans import danmu as dm
@@ -40,6 +42,7 @@ def test_quarter_report_rerun_adds_nothing(spark, request, folder):
 MORE = [
     (dm.run_danmu_text_per_video, dm.DANMU_TEXT_PER_VIDEO_SQL),
     (dm.run_danmu_top_comments, dm.DANMU_TOP_COMMENTS_SQL),
+    (dm.run_channel_keywords, dm.CHANNEL_KEYWORDS_SQL),
 ]
 
 
@@ -56,3 +59,15 @@ def test_quarterly_pipeline_order_and_rerun(spark, sf001):
     again = sa.run_quarterly_pipeline(spark, sf001)
     assert again["quarter_revenue_report"].count() == n
     assert_same(again["store_return_stats"], sf001, sa.STORE_RETURN_STATS_SQL)
+
+
+def test_keywords_of_made_up_comments(spark):
+    def doc(i, mid, bv, *comments):
+        xml = "<s></source>" + "".join(f'<d p="1">{c}</d>' for c in comments) + "</i>"
+        return i, i, bv, mid, dt.datetime(2026, 3, i), xml
+
+    docs = spark.createDataFrame([
+        doc(1, "a", "v1", "old words"), doc(2, "a", "v1", "GG gg &amp;lt; 好好好", "go"), doc(3, "b", "v2", "gg x"),
+        doc(4, "c", "v3", "!", "好")], "fetch_id bigint, cid bigint, bv string, mid string, fetched_at timestamp, xml string")
+    got = [tuple(r) for r in dm.channel_keywords(docs).orderBy("mid", "rank").collect()]
+    assert got == [("a", 1, "好好", 2, 1, 1.386294), ("a", 2, "go", 1, 1, 0.693147), ("a", 3, "lt", 1, 1, 0.693147)]

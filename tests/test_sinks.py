@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.plans import danmu as dm
 from millrace.plans import videos as vi
 from millrace.sinks.files import json_emit
+from millrace.sinks.objects import object_name
 from millrace.sources.bulk import bulk_load
 from millrace.sources.catalog import external_table
 from millrace.sources.jdbc import jdbc_scan
@@ -54,12 +55,17 @@ def test_merge_batches_any_order(spark, sf001):
     assert_same(vi.read_video_merge(spark, f"{base}/t"), sf001, vi.VIDEO_STATS_DEDUP_MERGE_SQL)
 
 
-def test_danmu_text_objects(spark, sf001):
-    rows = dm.run_danmu_text_per_video(spark, sf001, work=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    got = {(r.mid, r.bv): r.text for r in rows.collect()}
-    assert got
-    folders = glob.glob("/tmp/run-*/millrace/danmu_text/*/text/mid=*/bv=*")
-    assert folders
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_danmu_text_objects(spark, request, tmp_path, folder):
+    rows = dm.run_danmu_text_per_video(spark, request.getfixturevalue(folder), work=str(tmp_path)).collect()
+    files = {tuple(p.split("=")[1] for p in f.split("/")[-3:-1]): f
+             for f in glob.glob(f"{tmp_path}/millrace/danmu_text/*/text/mid=*/bv=*/*")}
+    assert len(files) == len(rows) > 0 and any(r.text == "" for r in rows)
+    assert all(open(files[r.mid, r.bv], newline="", encoding="utf-8").read() == r.text for r in rows)
+
+
+def test_object_names():
+    assert object_name(["a", "b"], ["x/y=z", None]) == "a=x%2Fy%3Dz/b=__HIVE_DEFAULT_PARTITION__/content"
 
 
 def test_bulk_load_round_trip(spark, sf001):

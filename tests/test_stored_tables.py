@@ -62,6 +62,10 @@ def test_bodies_and_ids(spark):
     good = '{"code": 0, "data": {"mid": 1}}'
     df = spark.createDataFrame([(good,), (good + " trailing",), (good + ", {}",), (good[:-1],), (None,)], "body string")
     assert [r[0] for r in df.select(payload_status("body")).collect()] == ["good"] + ["unparsable"] * 4
-    ids = spark.createDataFrame([("7", 7), ("7", None), ("a7", None), ("true", None), ("7.0", None), ('{"a":1}', None)],
-                                "t string, i bigint")
-    assert [r[0] for r in ids.select(id_text(F.col("t"), F.col("i"))).collect()] == ["7", "7", "a7", None, None, None]
+    # made-up ids of every JSON type
+    ids = {'"7"': "7", "7": "7", "-12": "12", '"a7"': "a7", '"true"': "true", "true": None, "7.0": None, '"-5"': "-5",
+           '"1.5"': "1.5", '"[x"': "[x", '""': "", "null": None, '{"a": 1}': None, "[1]": None, "1e3": None,
+           "12345678901234567890": "12345678901234567890"}
+    made = spark.createDataFrame([(i, f'{{"data": {{"mid": {i}}}}}') for i in ids] + [("{}", "{}")], "i string, body string")
+    got = {r.i: r.id for r in made.select("i", id_text("body", "$.data.mid").alias("id")).collect()}
+    assert got == ids | {"{}": None}
