@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from millrace.llm import licenses
 from tests.llm.rows import documents, odd_texts, words
@@ -43,5 +44,34 @@ def test_longer_detections_win(spark):
     assert len(licenses.rules()) > 200
 
 
+WORDINGS = {
+    "Released under 3-clause BSD": "bsd", "Creative\nCommons Attribution": "cc by", "CC_BY 4.0": "cc by", "CC-Zero": "cc0",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "mit",
+    "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": "bsd",
+    "Neither the name of the example project nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software": "bsd",
+    "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General "
+    "Public License": "gpl", "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc by nc sa",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc", "we need permission for free software": None, "a beer and apache helicopters": None}
+
+
+def test_wording_of_licenses(spark):
+    got = licenses.scan_licenses(documents(spark, list(WORDINGS))).orderBy("doc_id").collect()
+    for r, label in zip(got, WORDINGS.values()):
+        assert {d.label for d in r.detections or []} == ({label} - {None}), r.text
+
+
+def test_places_and_time_of_many_notices(spark):
+    """Thousands of notices in one text take seconds, and each is found where it stands."""
+    text = "Released under the MIT License. é1 " * 16_000
+    began = time.monotonic()
+    r = licenses.scan_licenses(documents(spark, [text])).first()
+    assert time.monotonic() - began < 40
+    assert len(r.detections) == 16_000
+    assert all(r.license_words[d.start - 1: d.end - 1] == " released  under  the  mit  license " for d in r.detections)
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
