@@ -71,6 +71,44 @@ def test_trees_learn_a_rule():
     assert ((trees.score(x[3000:]) > 0.5) == y[3000:]).mean() > 0.98
 
 
+def test_equal_scores_share_their_fate():
+    certain, failed = np.zeros((2, private.SCORE_STEPS + 1), dtype=int)
+    certain[[400, 900]], failed[400] = [500, 3], 1000
+    assert private.threshold(certain, failed) is None
+    certain[900] = 200
+    assert 0.4 < private.threshold(certain, failed) <= 0.9
+
+
+def added(spark, rows):
+    """Rows in which a span without a passed check was found."""
+    found = private.find_private(documents(spark, rows)).collect()
+    return {r.doc_id for r in found if any(not s.certain for s in r.private_spans)}
+
+
+def test_failing_numbers_are_not_added(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(1500):
+        digits = number(rng, 16)
+        rows.append(f"{' '.join(words(rng, 5))} card {digits if i % 3 else digits[:-1] + str((int(digits[-1]) + 5) % 10)} ok")
+    assert not added(spark, rows)
+    rows = [r.replace("card", "card no") if i % 2 else r for i, r in enumerate(rows)]
+    assert not added(spark, rows[::-1])
+
+
+def test_freer_forms_are_found(spark):
+    rng, rows = random.Random(6), []
+    for i in range(3000):
+        last = rng.randrange(1000, 9999)
+        rows.append(" ".join(words(rng, 6)) + " " + [
+            f"call +49 30 555{last}", f"write to jo{last}@example.com", f"jane{last} [at] example [dot] org",
+            f"ring (030) 555{last}", f"0171 555 {last} is mine", f"+{last % 90 + 10} 1", f"on 05.03.{2000 + last % 90}",
+            f"part {last}.{last}", f"tel 030555{last}", f"id 0030555{last}"][i % 10])
+    got = added(spark, rows)
+    free = {i for i in range(3000) if i % 10 in (2, 3, 4, 8)}
+    assert len(got & free) >= 0.9 * len(free) and not got - free
+
+
 def test_redaction(spark):
     docs = documents(spark, [None, "", "write to a@b.com or +1 (555) 010-9999 now", "nothing"], extra=True)
     got = private.redact(docs)
