@@ -7,8 +7,8 @@ that share names, directly or through others, make a block; no link leaves its b
 
 Within a block a T-occurrence search finds the links: every document looks up
 its n-grams in inverted lists. Its longest lists are left aside, the short ones
-are merged and counted, and what occurs often enough is looked for in the long
-ones by binary search. Documents that are already connected aren't compared
+are merged by counting, and what occurs often enough in them is looked for in the long
+ones by binary search, which completes the overlap. Documents that are already connected aren't compared
 again, which keeps groups of thousands of near copies cheap.
 
 A block too large for one task is split. Each part also gets the same few pivot
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
-from millrace.llm.store import read_corpus, saved, sheltered, small_or_shuffled
+from millrace.llm.store import join_groups, read_corpus, saved, sheltered, small_or_shuffled
 from millrace.llm.words import SPACED, Words, chunks, map_batches, mix, per_chunk, text_arrays
 
 #: Documents and n-grams that a task compares at a time.
@@ -38,6 +38,8 @@ NAMES, MISSED = 64, 1e-7
 _SIZE_RANGE = 4
 #: Weight of a probe against a merge step when lists are divided into short and long.
 _PROBE_WEIGHT = 0.01
+#: Candidates that are looked for in the long lists at a time.
+PROBED = 64
 
 _U = np.uint64
 
@@ -136,6 +138,16 @@ def _named(docs: DataFrame, n: int, threshold: float, text: str) -> DataFrame:
     return map_batches(docs.select(text), name, "set_key bigint, name bigint")
 
 
+def _in_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """In how many of some sorted lists, given by their bounds in ``owners``, each number stands."""
+    low, high = (np.broadcast_to(x, (len(wanted), len(starts))) for x in (starts, ends - 1))
+    for _ in range(int((ends - starts).max(initial=1)).bit_length()):
+        middle = (low + high) >> 1
+        behind = owners[middle] < wanted[:, None]
+        low, high = np.where(behind, np.minimum(middle + 1, high), low), np.where(behind, high, middle)
+    return (owners[low] == wanted[:, None]).sum(axis=1)
+
+
 def link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
     """Labels after joining those of all sets with a similarity of ``percent`` or more.
 
@@ -167,16 +179,18 @@ def link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray
         counts = np.bincount(np.concatenate(short), minlength=x)[:x]
         found = np.flatnonzero((counts >= need - aside) & (100 * sizes[:x] >= percent * size)
                                & (labels_of[:x] != labels_of[x]))
-        mine = flat[begin[x]: begin[x + 1]]
-        for y in found[np.argsort(-counts[found], kind="stable")]:
-            if labels_of[y] == labels_of[x]:
-                continue
-            other = flat[begin[y]: begin[y + 1]]
-            at = np.minimum(np.searchsorted(mine, other), size - 1)
-            both = int((mine[at] == other).sum())
-            if 100 * both >= percent * (size + len(other) - both):
+        found = found[np.argsort(-counts[found], kind="stable")]
+        first, last = starts[long_first[:aside]], starts[long_first[:aside]] + lengths[long_first[:aside]]
+        probed = 1
+        while len(found):
+            # The best candidate mostly connects x with what the others belong to.
+            some, found = found[:probed], found[probed:]
+            both = counts[some] + _in_lists(owners, first, last, some)
+            for y in some[100 * both >= percent * (size + sizes[some] - both)]:
                 a, b = sorted((labels_of[x], labels_of[y]))
                 labels_of[labels_of == b] = a
+            found = found[labels_of[found] != labels_of[x]]
+            probed = PROBED
     out = np.empty_like(labels_of)
     out[order] = labels_of
     return out
@@ -269,8 +283,8 @@ def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, doc: str
     grouped = saved(rows.join(small_or_shuffled(found, 16), "set_key", "left").select(
         doc, "n_shingles", group.alias("_group")), "document-groups")
     least = grouped.where("_group IS NOT NULL").groupBy("_group").agg(
-        F.min(doc).alias("_least"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    return grouped.join(least, "_group", "left").select(
+        F.min(doc).alias("_least"), F.count("*").alias("_n")).where("_n > 1")
+    return join_groups(grouped, least, "_group", "_n", 24, "left").select(
         doc, "n_shingles", F.coalesce("_least", doc).alias("component_id"))
 
 
@@ -287,9 +301,10 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8, doc: s
     counted = saved(grouped.groupBy("group", "set_key", doc).agg(F.count("*").alias("n")), "group-members")
     order = F.struct(F.col(doc).isNull(), F.col(doc).alias("id"), "set_key", "n")
     groups = counted.groupBy("group").agg(F.sum("n").alias("members"), F.min(order).alias("first")).where(
-        "members > 1").select("group", F.col("first.id").alias("_id"), F.col("first.set_key").alias("_first"),
+        "members > 1").select("group", "members", F.col("first.id").alias("_id"), F.col("first.set_key").alias("_first"),
                               F.col("first.n").alias("_alike"))
-    chosen = saved(counted.select("group", "set_key").distinct().join(groups, "group").select(
+    members = counted.select("group", "set_key").distinct()
+    chosen = saved(join_groups(members, groups, "group", "members", 48).select(
         F.col("set_key").alias("_key"), "_id", "_first", "_alike"), "group-choice")
 
     def keep(own: DataFrame) -> DataFrame:

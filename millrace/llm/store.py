@@ -14,6 +14,8 @@ from millrace.tables import table_path
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: A table is broadcast only if its measured size is below this many bytes.
 BROADCAST_BYTES = 24_000_000
+#: Groups of more rows than this don't meet in one task.
+LARGE_GROUP = 1000
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
@@ -55,6 +57,23 @@ def small_or_shuffled(df: DataFrame, row_bytes: int | Column) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, members: str, row_bytes: int,
+                how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of their group in ``groups``, which has one row for each ``key``.
+
+    ``members`` names its column with the size of the group. Large groups are few, so their rows are
+    looked up where they are, and only those of small groups are shuffled to meet theirs.
+    """
+    groups = saved(groups, "groups")
+    large = small_or_shuffled(groups.where(F.col(members) > LARGE_GROUP), row_bytes)
+    small = groups.where(F.col(members) <= LARGE_GROUP)
+    found = rows.join(large, key).unionByName(
+        rows.where(F.col(key).isNotNull()).join(large, key, "left_anti").join(small, key, how))
+    if how == "left":
+        found = found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+    return found
+
+
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One text table (documents, benchmark or pages) of a data set folder."""
     return spark.read.parquet(table_path(root, name))
