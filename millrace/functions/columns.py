@@ -38,8 +38,3 @@ def to_crawl_text(ts) -> Column:
 def epoch_micros(ts) -> Column:
     """Microseconds since the epoch of a timestamp (UTC session)."""
     return F.unix_micros(_col(ts).cast("timestamp"))
-
-
-def seconds_between(start, end) -> Column:
-    """Fractional seconds from ``start`` to ``end``."""
-    return (epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000.0)

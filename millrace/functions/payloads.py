@@ -34,9 +34,3 @@ def payload_status(body) -> Column:
     return (F.when(~body_parses(b), F.lit("unparsable"))
             .when(good, F.lit("good"))
             .otherwise(F.lit("error")))
-
-
-def payload_reason(body) -> Column:
-    """Why a body is not usable ('unparsable' / 'error'), null when it is good."""
-    status = payload_status(body)
-    return F.when(status != "good", status)

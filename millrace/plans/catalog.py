@@ -61,6 +61,8 @@ def table_profile(tables: Mapping[str, DataFrame], layout_keys: Mapping[str, str
     string and row skew of the layout key.  One small aggregate per table."""
     parts = [_profile_one(n, df, layout_keys.get(n)) for n, df in tables.items()
              if n not in exclude]
+    if not parts:
+        raise ValueError("every table is excluded")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -149,11 +151,13 @@ def statement_lineage_closure(log: DataFrame, text: str = "substring",
 
 
 def run_statement_lineage_edges(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
     return statement_lineage_edges(read_table(spark, root, "query_log"))
 
 
 def run_statement_lineage_closure(spark: SparkSession, root: str,
                                   work: str | None = None) -> DataFrame:
+    prepare(spark)
     return statement_lineage_closure(read_table(spark, root, "query_log"), work=work)
 
 

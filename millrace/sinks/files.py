@@ -13,21 +13,6 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, keys: Sequence[str],
-                       idempotent: bool = False) -> None:
-    """Append Parquet partitioned by ``keys``.
-
-    With ``idempotent`` the partitions written are replaced instead (dynamic
-    partition overwrite), so loading the same partitions twice keeps one copy.
-    """
-    writer = df.repartition(*keys).write.partitionBy(*keys)
-    if idempotent:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
-
-
 def csv_export(df: DataFrame, path: str, keys: Sequence[str], files: int = 1) -> None:
     """Append CSV with a header, partitioned by ``keys``, at most ``files`` files
     per partition value.
