@@ -2,6 +2,7 @@
 
 import glob
 import json
+import re
 import tempfile
 import uuid
 
@@ -87,6 +88,6 @@ def test_jdbc_partitioned_read_pushes_filter(spark, sf001):
     assert df.rdd.getNumPartitions() == 4
     picked = df.filter(F.col("cs_sold_date_sk") >= 2452539)
     plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "cs_sold_date_sk" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(cs_sold_date_sk,2452539\)", plan)
     want = sales.filter(F.col("cs_sold_date_sk") >= 2452539)
     assert picked.exceptAll(want).count() == 0 and want.exceptAll(picked).count() == 0
