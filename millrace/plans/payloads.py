@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import CRAWL_FORMAT, to_crawl_text
+from millrace.functions.fields import json_fields
 from millrace.functions.payloads import payload_status
 from millrace.session import job_dir, prepare
 from millrace.tables import read_table
@@ -218,6 +219,29 @@ FROM f
 """
 
 
+def payload_schema_report(payloads: DataFrame) -> DataFrame:
+    """Per endpoint, every path in the bodies with each type found there, in how many bodies and when.
+
+    Bodies that aren't one complete JSON value give nothing; error replies count.
+    """
+    found = payloads.select("endpoint", "fetched_at", F.explode(json_fields("body")).alias("f"))
+    return found.groupBy("endpoint", "f.path", "f.type").agg(
+        F.count(F.lit(1)).alias("payloads"), F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"))
+
+
+PAYLOAD_SCHEMA_REPORT_SQL = r"""
+WITH b AS MATERIALIZED (SELECT payload_id, endpoint, fetched_at, body FROM api_payloads WHERE json_valid(body)),
+f AS (SELECT DISTINCT payload_id, endpoint, fetched_at,
+             replace(regexp_replace(fullkey, '\[\d+\]', '[]', 'g'), '"', '') AS path,
+             CASE WHEN type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(type) WHEN type = 'VARCHAR' THEN 'string'
+                  WHEN regexp_full_match(atom::VARCHAR, '-?\d+') THEN 'integer' ELSE 'decimal' END AS type
+      FROM b, json_tree(b.body))
+SELECT endpoint, path, type, count(*)::BIGINT AS payloads, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM f GROUP BY 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------- runners
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -248,3 +272,7 @@ def run_relation_mid_resolve(spark: SparkSession, root: str) -> DataFrame:
 
 def run_payload_refetch_queue(spark: SparkSession, root: str) -> DataFrame:
     return payload_refetch_queue(_payloads(spark, root))
+
+
+def run_payload_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    return payload_schema_report(_payloads(spark, root))
