@@ -104,7 +104,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     out = docs.withColumn("hits", F.array().cast(HITS))
     blocks = -(-total // block) or 1
     for i in range(blocks):
-        part = windows.where(F.pmod(F.xxhash64("words", "hash"), F.lit(blocks)) == i)
+        # By item too: a window that many items share has a row for each of them.
+        part = windows.where(F.pmod(F.xxhash64("words", "hash", "item"), F.lit(blocks)) == i)
         held = spark.sparkContext.broadcast(part.collect())
 
         def look(batch: pa.RecordBatch, held=held) -> dict:
