@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.store import read_corpus
+from millrace.llm.store import read_corpus, saved
 
 #: Jumps tried for every key; the few keys that need more go on after these.
 FIRST_JUMPS = 64
@@ -82,7 +82,8 @@ def run_document_shards(spark: SparkSession, root: str, shards: int = 8) -> Data
     rows = read_corpus(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = number_slots(shard_rows(rows, shards))
+    # Saved, so that the texts are read only once.
+    placed = number_slots(saved(shard_rows(rows, shards), "shard-sizes"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"),
