@@ -139,17 +139,18 @@ def _video_mid(videos: DataFrame) -> DataFrame:
 
 
 def video_daily_view_gain(videos: DataFrame) -> DataFrame:
-    """Per channel and day, views gained since the previous day each video was seen."""
-    per_day = (videos.filter(F.col("views").isNotNull())
-                     .withColumn("day", crawl_day("crawl_date"))
-                     .filter(F.col("day").isNotNull())
-                     .groupBy("bv", "day")
-                     .agg(F.max("views").alias("day_views"), F.min("mid").alias("day_mid")))
+    """Per channel and day, views gained since the previous day each video was seen.
+
+    A video whose rows name several channels counts for the smallest, whether or not these
+    rows have views.
+    """
     by_video = Window.partitionBy("bv")
-    w = by_video.orderBy("day")
-    gains = per_day.select(
-        "bv", "day", F.min("day_mid").over(by_video).alias("mid"),
-        (F.col("day_views") - F.lag("day_views").over(w)).alias("gain"))
+    per_day = (videos.groupBy("bv", crawl_day("crawl_date").alias("day"))
+                     .agg(F.max("views").alias("day_views"), F.min("mid").alias("day_mid"))
+                     .withColumn("mid", F.min("day_mid").over(by_video))
+                     .filter(F.col("day").isNotNull() & F.col("day_views").isNotNull()))
+    gains = per_day.select("bv", "day", "mid", (
+        F.col("day_views") - F.lag("day_views").over(by_video.orderBy("day"))).alias("gain"))
     return (gains.filter(F.col("gain").isNotNull())
                  .groupBy("mid", "day")
                  .agg(F.sum("gain").cast("bigint").alias("total_gain"),
@@ -158,10 +159,11 @@ def video_daily_view_gain(videos: DataFrame) -> DataFrame:
 
 VIDEO_DAILY_VIEW_GAIN_SQL = """
 WITH d AS (
-  SELECT bv, CAST(substr(crawl_date, 1, 10) AS DATE) AS day, max(views) AS day_views, min(mid) AS day_mid
+  SELECT bv, CAST(substr(crawl_date, 1, 10) AS DATE) AS day, max(views) AS day_views
   FROM video_crawls WHERE views IS NOT NULL GROUP BY bv, day),
-g AS (SELECT bv, day, min(day_mid) OVER (PARTITION BY bv) AS mid,
-             day_views - lag(day_views) OVER (PARTITION BY bv ORDER BY day) AS gain FROM d)
+m AS (SELECT bv, min(mid) AS mid FROM video_crawls GROUP BY bv),
+g AS (SELECT bv, day, mid, day_views - lag(day_views) OVER (PARTITION BY bv ORDER BY day) AS gain
+      FROM d JOIN m USING (bv))
 SELECT mid, day, sum(gain)::BIGINT AS total_gain, count(*)::BIGINT AS videos
 FROM g WHERE gain IS NOT NULL GROUP BY mid, day
 """

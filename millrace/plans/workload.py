@@ -79,7 +79,7 @@ def _day_before(as_of: str) -> str:
 
 
 def hourly_usage(queries: DataFrame, metrics: DataFrame, log: DataFrame,
-                 as_of: str = DEFAULT_END, min_class: int = 5) -> DataFrame:
+                 as_of: str, min_class: int = 5) -> DataFrame:
     """Per (hour, service class) since the start of the day before ``as_of``:
     completed and evicted counts, waits and resource sums; class 0 holds the
     statements answered from an earlier query's cached result."""
@@ -337,7 +337,9 @@ def run_interval_peak_concurrency(spark: SparkSession, root: str,
 
 
 def run_hourly_queue_report(spark: SparkSession, root: str,
-                            as_of: str = DEFAULT_END) -> DataFrame:
+                            as_of: str | None = None) -> DataFrame:
+    """The report as of a time, by default now: queries since the day before, peaks of a week."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     queries, config = _t(spark, root, "wlm_queries"), _t(spark, root, "wlm_config")
     usage = hourly_usage(queries, _t(spark, root, "query_metrics"),
                          _t(spark, root, "query_log"), as_of)

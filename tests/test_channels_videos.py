@@ -67,3 +67,12 @@ def test_dashboard_carries_values_over_days_without_a_crawl(spark):
     assert got == [("1", 2, 7, 2, 5), ("1", 3, 7, 3, 8), ("1", 4, 7, 3, 12), ("1", 6, 7, 3, 11),
                    ("2", 3, None, 0, None), ("2", 4, None, 0, None), ("2", 6, None, 0, None),
                    *(("3", d, None, 0, None) for d in (1, 2, 3, 4, 6))]
+
+
+def test_view_gain_counts_for_the_smallest_channel(spark):
+    # The row that names the smallest channel has no views, or no valid time.
+    rows = [("v", "7", 10, "2026-03-01 00:00:00"), ("v", "7", 15, "2026-03-03 00:00:00"), ("v", "2", None, "2026-03-02 00:00:00"),
+            ("w", "7", 1, "2026-03-01 00:00:00"), ("w", "7", 2, "2026-03-03 00:00:00"), ("w", "1", 9, "soon")]
+    got = vi.video_daily_view_gain(spark.createDataFrame(rows, "bv string, mid string, views bigint, crawl_date string"))
+    assert {(r.mid, str(r.day), r.total_gain, r.videos) for r in got.collect()} == {
+        ("2", "2026-03-03", 5, 1), ("1", "2026-03-03", 1, 1)}

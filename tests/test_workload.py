@@ -28,10 +28,12 @@ def test_against_sql(spark, request, folder, run, sql):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_hourly_queue_report(spark, request, folder):
     root = request.getfixturevalue(folder)
-    report = wl.run_hourly_queue_report(spark, root)
+    report = wl.run_hourly_queue_report(spark, root, wl.DEFAULT_END)
     assert_same(report, root, wl.HOURLY_QUEUE_REPORT_SQL)
     keys = [(r.exec_hour, -r.service_class) for r in report.collect()]
     assert keys == sorted(keys, reverse=True)
+    # The logs end long before now.
+    assert wl.run_hourly_queue_report(spark, root).isEmpty()
 
 
 def test_interval_sweep_matches_per_second_sampling(spark):
