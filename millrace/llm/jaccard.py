Hash n-gram sets and name them with fewer passes over each set

Symptom: op3_document_links spends most of its CPU time in Python, on sets of word n-grams.
Evidence: Naming sets took 109 s of 206 s of task time at 0.51 GB. Per text, sorting the hashes for names, mixing names in 14 steps and np.unique took longer than cutting the text into words.
Fix: Names take the least hash between two points instead of sorting all hashes, and are mixed in one step. Sets are sorted directly, and set keys are hashed for many texts at once. The same sets share names as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 902 -> 515 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 9390 -> 2508 s, shuffle 8.27 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 21.33 GB, longest task 521 -> 24 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 0.6 GB of input CPU 2663 -> 529 s, shuffle 0.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 164 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -42,6 +42,13 @@ _PROBE_WEIGHT = 0.01
 PROBED = 64
 
 _U = np.uint64
+_NONE = ~_U(0)
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which takes six times as long for sets of a few hundred."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def ngram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -51,7 +58,7 @@ def ngram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     out = []
     for a, count in zip(words.first.tolist(), words.counts.tolist()):
         if count >= n:
-            out.append(np.unique(hashes[a: a + count - n + 1]))
+            out.append(_distinct(hashes[a: a + count - n + 1]))
         else:
             whole = np.zeros(min(count, 1), dtype=_U)
             for h in words.hashes[a: a + count]:
@@ -60,19 +67,21 @@ def ngram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     return out
 
 
-def _set_key(ngrams: np.ndarray) -> int:
-    total = np.bitwise_xor.reduce(mix(ngrams), keepdims=True) + ngrams.sum(keepdims=True)
-    return int(mix(total).view(np.int64)[0])
+def _keyed(sets: list[np.ndarray]) -> dict:
+    """n_shingles and set_key of some sets: their sizes and a hash of each, null if it is empty."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    full, keys = sizes > 0, np.zeros(len(sets), dtype=np.int64)
+    if full.any():
+        flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
+        total = np.bitwise_xor.reduceat(mix(flat), starts) + np.add.reduceat(flat, starts)
+        keys[full] = mix(total).view(np.int64)
+    return {"n_shingles": sizes, "set_key": pa.array(keys, mask=~full)}
 
 
 def set_keys(docs: DataFrame, n: int, text: str = "text") -> DataFrame:
     """``docs`` with n_shingles and set_key: a hash of the whole set, null if it is empty."""
-    def look(part: pa.RecordBatch) -> dict:
-        sets = ngram_sets(part.column(text), n)
-        return {"n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
-                "set_key": pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())}
-
-    return per_chunk(docs, text, "n_shingles bigint, set_key bigint", look)
+    return per_chunk(docs, text, "n_shingles bigint, set_key bigint",
+                     lambda part: _keyed(ngram_sets(part.column(text), n)))
 
 
 def signatures(ngrams: np.ndarray, threshold: float) -> np.ndarray:
@@ -87,18 +96,21 @@ def signatures(ngrams: np.ndarray, threshold: float) -> np.ndarray:
     names = math.ceil(math.log(MISSED) / math.log(1 - min(threshold, 0.99) ** length))
     points = names * length
     size, out = len(ngrams), []
+    weights = _U(0x9E3779B97F4A7C15) ** np.arange(length, dtype=_U)
     first = int(math.log(size, _SIZE_RANGE) + 1e-9)
     last = int(math.log(size / threshold, _SIZE_RANGE) + 1e-6)
     for scale in range(first, last + 1):
         times = -(-2 * points // _SIZE_RANGE ** scale)
         salt = np.arange(times, dtype=_U) * _U(0x9E3779B97F4A7C15) + _U(scale)
-        line = np.sort(mix(ngrams[None, :] + salt[:, None]), axis=None)
-        at = np.searchsorted(line, np.arange(points, dtype=_U) * _U((1 << 64) // points))
-        found = line[at % len(line)].reshape(names, length)
-        name = np.arange(names, dtype=_U) + _U(scale * names)
-        for i in range(length):
-            name = mix(name + found[:, i])
-        out.append(name)
+        line = mix(ngrams + salt[:, None]).ravel()
+        # The least n-gram between each point and the next; without one, that of the points behind.
+        behind = np.minimum(line // _U((1 << 64) // points), _U(points - 1)).view(np.int64)
+        least = np.full(points, _NONE)
+        np.minimum.at(least, behind, line)
+        found = np.minimum.accumulate(least[::-1])[::-1]
+        found[found == _NONE] = found[0]
+        number = np.arange(names, dtype=_U) + _U(scale * names)
+        out.append(mix(found.reshape(names, length) @ weights + number))
     return np.concatenate(out)
 
 
@@ -126,8 +138,9 @@ def _named(docs: DataFrame, n: int, threshold: float, text: str) -> DataFrame:
         for batch in batches:
             keys, names = [np.zeros(0, _U)], [np.zeros(0, _U)]
             for part in chunks(batch, text):
-                for ngrams in ngram_sets(part.column(text), n):
-                    if len(ngrams) and (key := _set_key(ngrams)) not in seen:
+                sets = ngram_sets(part.column(text), n)
+                for ngrams, key in zip(sets, _keyed(sets)["set_key"].to_pylist()):
+                    if key is not None and key not in seen:
                         seen.add(key)
                         names.append(signatures(ngrams, threshold))
                         keys.append(np.full(len(names[-1]), key, dtype=np.int64).view(_U))

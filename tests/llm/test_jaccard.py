@@ -80,3 +80,41 @@ def test_shared_name_for_every_similar_pair():
             b = np.concatenate([a[:same], rng.integers(0, 1 << 63, (10 * same - 8 * size) // 8,
                                                        dtype=np.uint64)])
             assert set(jaccard.signatures(a, 0.8)) & set(jaccard.signatures(b, 0.8))
+
+
+def test_set_keys_do_not_depend_on_the_texts_around():
+    """Empty sets stand first, last and between others; equal sets have equal keys."""
+    import pyarrow as pa
+
+    texts = [None, "a b c d", "", " ", "d e f", "A b  c d", "one", ""]
+    sets = jaccard.ngram_sets(pa.array(texts), 3)
+    together = jaccard._keyed(sets)
+    assert together["n_shingles"].tolist() == [0, 2, 0, 0, 1, 2, 1, 0]
+    keys = together["set_key"].to_pylist()
+    assert keys == [jaccard._keyed([s])["set_key"][0].as_py() for s in sets]
+    assert [k is None for k in keys] == [True, False, True, True, False, False, False, True]
+    assert keys[1] == keys[5] and len({keys[1], keys[4], keys[6]}) == 3
+
+
+def test_names_stand_for_the_ngrams_behind_their_points():
+    """Names are equal exactly where the n-grams that follow their points on the line are."""
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    other = np.concatenate([base[:4900], rng.integers(0, 1 << 63, 100, dtype=np.uint64)])
+    lines = [np.sort(jaccard.mix(x + np.uint64(6))) for x in (base, other)]
+    names = [jaccard.signatures(x, 0.9) for x in (base, other)]
+    points = 14 * len(names[0])
+    at = np.arange(points, dtype=np.uint64) * np.uint64((1 << 64) // points)
+    first, second = (line[np.searchsorted(line, at) % len(line)].reshape(-1, 14) for line in lines)
+    assert ((first == second).all(axis=1) == (names[0] == names[1])).all()
+    assert 0 < (names[0] == names[1]).sum() < len(names[0])
+
+
+def test_null_and_repeated_ids(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "A b c d"), (3, None), (3, None), (None, ""), (5, "x y z"), (5, "p q r")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = jaccard.link_documents(docs, 3, 0.9).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (1, 2, 1), (1, 2, 1), (None, 2, 1), (3, 0, 3), (3, 0, 3), (None, 0, None), (5, 1, 5), (5, 1, 5)], key=str)
