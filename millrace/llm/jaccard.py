Cut only one text of each similar set into words again

Symptom: op3_document_links cuts every text into words three times, for its keys, for its names and to find the texts of similar sets again.
Evidence: The third pass took 26 s of task time at 0.51 GB, though only about a tenth of the sets are compared. The texts were also sent back from Python with their keys and then dropped.
Fix: The table of set keys also holds a hash of each text. The search finds one text for each set in a block by that hash, and only these are cut into words again. Keys come back without the texts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 902 -> 515 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 9390 -> 2508 s, shuffle 8.27 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 21.33 GB, longest task 521 -> 24 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 0.6 GB of input CPU 2663 -> 529 s, shuffle 0.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 164 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -78,10 +78,13 @@ def _keyed(sets: list[np.ndarray]) -> dict:
     return {"n_shingles": sizes, "set_key": pa.array(keys, mask=~full)}
 
 
-def set_keys(docs: DataFrame, n: int, text: str = "text") -> DataFrame:
-    """``docs`` with n_shingles and set_key: a hash of the whole set, null if it is empty."""
+def set_keys(docs: DataFrame, n: int, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` (columns ``keep``, all by default) with n_shingles and set_key.
+
+    The key is a hash of the whole set, null if it is empty.
+    """
     return per_chunk(docs, text, "n_shingles bigint, set_key bigint",
-                     lambda part: _keyed(ngram_sets(part.column(text), n)))
+                     lambda part: _keyed(ngram_sets(part.column(text), n)), keep)
 
 
 def signatures(ngrams: np.ndarray, threshold: float) -> np.ndarray:
@@ -222,25 +225,34 @@ def _linked(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return rows.groupBy(*keys).applyInArrow(search, "a bigint, b bigint")
 
 
-def similar_sets(docs: DataFrame, n: int = 5, threshold: float = 0.8,
+def document_sets(docs: DataFrame, n: int, doc: str, text: str) -> DataFrame:
+    """(doc, text_key, n_shingles, set_key) of each row; text_key is a hash of the text as it is."""
+    hashed = docs.select(doc, text, F.xxhash64(text).alias("text_key"))
+    return saved(set_keys(hashed, n, text, [doc, "text_key"]), "document-sets")
+
+
+def similar_sets(docs: DataFrame, rows: DataFrame, n: int = 5, threshold: float = 0.8,
                  text: str = "text") -> DataFrame:
     """(set_key, component) of the sets that are linked with a different set.
 
-    ``threshold`` counts in whole percent.
+    ``rows`` are the ``document_sets`` of ``docs``. ``threshold`` counts in whole percent.
     """
     percent = round(100 * threshold)
     alike = Window.partitionBy("name").orderBy("set_key")
-    blocks = components(_named(docs, n, threshold, text).select(
-        F.col("set_key").alias("a"), F.first("set_key").over(alike).alias("b")))
+    blocks = small_or_shuffled(components(_named(docs, n, threshold, text).select(
+        F.col("set_key").alias("a"), F.first("set_key").over(alike).alias("b"))), 16)
 
     def hashes(part: pa.RecordBatch) -> dict:
-        return {"ngrams": pa.array([s.tobytes() for s in ngram_sets(part.column(text), n)],
-                                   pa.binary())}
-
-    keyed = set_keys(docs.select(text), n, text)
-    members = keyed.join(small_or_shuffled(blocks, 16), F.col("set_key") == F.col("node"))
-    sets = saved(per_chunk(members, text, "ngrams binary", hashes,
-                           keep=["set_key", "component", "n_shingles"]).drop(text)
+        sets = ngram_sets(part.column(text), n)
+        return _keyed(sets) | {"ngrams": pa.array([s.tobytes() for s in sets], pa.binary())}
+
+    # One text of each set in a block is enough, and its hash finds it without cutting all texts into words.
+    in_block = F.col("set_key") == F.col("node")
+    chosen = saved(rows.join(blocks, in_block, "left_semi").groupBy("set_key").agg(
+        F.min("text_key").alias("text_key")).select("text_key"), "block-texts")
+    texts = docs.select(text).join(small_or_shuffled(chosen, 8), F.xxhash64(text) == F.col("text_key"), "left_semi")
+    sets = saved(per_chunk(texts, text, "n_shingles bigint, set_key bigint, ngrams binary", hashes, keep=[])
+                 .join(blocks, in_block)
                  .groupBy("set_key").agg(F.first("component").alias("block"),
                                          F.first("n_shingles").alias("size"),
                                          F.first("ngrams").alias("ngrams")), "block-sets")
@@ -290,8 +302,8 @@ def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, doc: str
 
     Equal sets are linked. A text without words (null ones too) has no set and no links.
     """
-    rows = saved(set_keys(docs.select(doc, text), n, text).drop(text), "document-sets")
-    found = similar_sets(docs, n, threshold, text)
+    rows = document_sets(docs, n, doc, text)
+    found = similar_sets(docs, rows, n, threshold, text)
     group = F.coalesce("component", "set_key")
     grouped = saved(rows.join(small_or_shuffled(found, 16), "set_key", "left").select(
         doc, "n_shingles", group.alias("_group")), "document-groups")
@@ -307,8 +319,8 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8, doc: s
 
     Documents without words are in no group and stay.
     """
-    rows = saved(set_keys(docs.select(doc, text), n, text).drop(text), "document-sets")
-    found = small_or_shuffled(similar_sets(docs, n, threshold, text), 16)
+    rows = document_sets(docs, n, doc, text)
+    found = small_or_shuffled(similar_sets(docs, rows, n, threshold, text), 16)
     grouped = rows.where("set_key IS NOT NULL").join(found, "set_key", "left").withColumn(
         "group", F.coalesce("component", "set_key"))
     counted = saved(grouped.groupBy("group", "set_key", doc).agg(F.count("*").alias("n")), "group-members")

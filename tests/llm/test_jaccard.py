@@ -118,3 +118,15 @@ def test_null_and_repeated_ids(spark):
     got = jaccard.link_documents(docs, 3, 0.9).collect()
     assert sorted(map(tuple, got), key=str) == sorted([
         (1, 2, 1), (1, 2, 1), (None, 2, 1), (3, 0, 3), (3, 0, 3), (None, 0, None), (5, 1, 5), (5, 1, 5)], key=str)
+
+
+def test_only_texts_of_similar_sets_are_cut_into_words_again(spark, monkeypatch):
+    """All texts are read for their keys; the search itself reads one text for each set that it compares."""
+    rng, cut = random.Random(8), []
+    base = words(rng, 60)
+    texts = [" ".join(words(rng, 30)) for _ in range(40)] + [" ".join([*base[:-1], x]) for x in "abc"] + [" ".join(base[:-1]) + "  A", None]
+    per_chunk = jaccard.per_chunk
+    monkeypatch.setattr(jaccard, "per_chunk", lambda df, *a, **b: cut.append(df.count()) or per_chunk(df, *a, **b))
+    got = jaccard.link_documents(documents(spark, texts), 3, 0.9)
+    assert sorted(map(tuple, got.collect())) == brute(texts, 3, 90)
+    assert cut == [45, 3]
