Merge lists instead of searching them for each of many candidates

Symptom: The longest task of op3_document_links grows with the input, from 1 s at 0.10 GB to 8 s at 0.51 GB.
Evidence: That task compares the sets of one large block. Most of them were candidates for each other but not similar enough, and nine tenths of its time went into searching long lists for each candidate.
Fix: Once the best candidate has been looked for, lists that are shorter than the searches left in them are merged by counting. Longer ones are still searched. Candidates that can't reach the overlap for their own size are dropped before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 902 -> 515 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 9390 -> 2508 s, shuffle 8.27 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 21.33 GB, longest task 521 -> 24 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 0.6 GB of input CPU 2663 -> 529 s, shuffle 0.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 164 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -181,6 +181,12 @@ def link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray
     which = np.empty(len(flat), dtype=np.int64)
     which[by] = np.cumsum(new) - 1
     owners, begin = owner[by], np.append(0, np.cumsum(sizes))
+
+    def merged(lists: np.ndarray, upto: int) -> np.ndarray:
+        """In how many of the lists each set before ``upto`` stands."""
+        spans = zip(starts[lists].tolist(), lengths[lists].tolist())
+        return np.bincount(np.concatenate([owners[a: a + m] for a, m in spans]), minlength=upto)[:upto]
+
     for x in range(1, len(order)):
         size = int(sizes[x])
         need = -(-percent * size // 100)
@@ -188,24 +194,31 @@ def link(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray
         long_first = lists[np.argsort(-lengths[lists], kind="stable")]
         longest = int(lengths[long_first[0]])
         aside = min(need - 1, int(need / (_PROBE_WEIGHT * math.log2(longest + 1) + 1)))
-        short = [owners[a: a + m] for a, m in zip(
-            starts[long_first[aside:]].tolist(), lengths[long_first[aside:]].tolist()) if m > 1]
-        if not short:
+        aside, short = long_first[:aside], long_first[aside:]
+        short = short[lengths[short] > 1]
+        if not len(short):
             continue
-        counts = np.bincount(np.concatenate(short), minlength=x)[:x]
-        found = np.flatnonzero((counts >= need - aside) & (100 * sizes[:x] >= percent * size)
+        counts = merged(short, x)
+        shared = -(-percent * (size + sizes[:x]) // (100 + percent))
+        found = np.flatnonzero((counts >= shared - len(aside)) & (100 * sizes[:x] >= percent * size)
                                & (labels_of[:x] != labels_of[x]))
         found = found[np.argsort(-counts[found], kind="stable")]
-        first, last = starts[long_first[:aside]], starts[long_first[:aside]] + lengths[long_first[:aside]]
         probed = 1
         while len(found):
             # The best candidate mostly connects x with what the others belong to.
             some, found = found[:probed], found[probed:]
-            both = counts[some] + _in_lists(owners, first, last, some)
-            for y in some[100 * both >= percent * (size + sizes[some] - both)]:
+            both = counts[some] + _in_lists(owners, starts[aside], starts[aside] + lengths[aside], some)
+            for y in some[both >= shared[some]]:
                 a, b = sorted((labels_of[x], labels_of[y]))
                 labels_of[labels_of == b] = a
             found = found[labels_of[found] != labels_of[x]]
+            if probed == 1:
+                # With many candidates left, going through a list can take fewer steps than their searches.
+                brief = lengths[aside] < len(found) * np.log2(lengths[aside] + 1)
+                if brief.any():
+                    counts = counts + merged(aside[brief], x)
+                    aside = aside[~brief]
+                    found = found[counts[found] >= shared[found] - len(aside)]
             probed = PROBED
     out = np.empty_like(labels_of)
     out[order] = labels_of

@@ -130,3 +130,26 @@ def test_only_texts_of_similar_sets_are_cut_into_words_again(spark, monkeypatch)
     got = jaccard.link_documents(documents(spark, texts), 3, 0.9)
     assert sorted(map(tuple, got.collect())) == brute(texts, 3, 90)
     assert cut == [45, 3]
+
+
+def test_loosely_similar_sets_are_not_searched_one_by_one(monkeypatch):
+    """Where most sets of a block are candidates but few are linked, lists are merged instead."""
+    import numpy as np
+
+    rng, searched = np.random.default_rng(6), []
+    base = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(200) < 0.93], rng.integers(0, 1 << 63, 5, dtype=np.uint64)]))
+            for _ in range(60)]
+    sets += [s[1:] for s in sets[:3]]
+    in_lists = jaccard._in_lists
+    monkeypatch.setattr(jaccard, "_in_lists", lambda owners, starts, ends, wanted: searched.append(
+        len(starts) * len(wanted)) or in_lists(owners, starts, ends, wanted))
+    labels = jaccard.link(sets, np.arange(63), 95)
+    want = np.arange(63)
+    for i, a in enumerate(sets):
+        for k, b in enumerate(sets[:i]):
+            same = len(np.intersect1d(a, b))
+            if 100 * same >= 95 * (len(a) + len(b) - same):
+                want[want == max(want[i], want[k])] = min(want[i], want[k])
+    assert labels.tolist() == want.tolist() and 40 < len(set(want)) <= 60
+    assert 0 < sum(searched) < 4 * sum(map(len, sets))
